@@ -71,7 +71,7 @@ def value_ranks(df: DataFrame, col: str, buckets: int | None = None
     )
     totals = per_bucket.agg(
         F.coalesce(F.sum("_bn"), F.lit(0)).cast("long").alias("_rows_total"),
-        F.count(F.lit(1)).cast("long").alias("_values_total"),
+        F.coalesce(F.sum("_bd"), F.lit(0)).cast("long").alias("_values_total"),
     )
     inside = Window.partitionBy("_bucket").orderBy(col)
     ranks = (
