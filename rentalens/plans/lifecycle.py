@@ -26,6 +26,7 @@ LIFECYCLE_COLUMNS = (
 )
 TIER_CUTS = {"p30": 0.3, "p60": 0.6, "p90": 0.9}
 NO_RENTAL_ACTORS = '[{"rank":1,"actor_id":null}]'
+_RENTAL_COLS = ("rental_id", "customer_id", "rental_date", "inventory_id")
 
 
 def customer_activity(src: Sources) -> DataFrame:
@@ -54,7 +55,7 @@ def rental_rows(src: Sources) -> DataFrame:
     Payments are summed per rental before the join, and both sides arrive
     partitioned by rental_id, so the join adds no shuffle.
     """
-    rentals = src.rentals("rental_id", "customer_id", "rental_date", "inventory_id")
+    rentals = src.rentals(*_RENTAL_COLS)
     per_rental = (src.payments("payment_id", "rental_id", "amount",
                                where=F.col("rental_id").isNotNull())
                   .groupBy("rental_id")
@@ -179,7 +180,8 @@ def lifecycle_rows(src: Sources, once_per_rental: bool = False,
     per_customer = (_with_first_date(rental_rows(src)).groupBy("customer_id")
                     .agg(*_revenue_aggs(), *_history_aggs(once_per_rental)))
     summary = _titles(per_customer, src)
-    actors = top_actors(src)
+    # The same de-duplicated rentals as above, so Spark reuses that shuffle.
+    actors = top_actors(src, rentals=src.rentals(*_RENTAL_COLS))
     return (who.join(summary, "customer_id", "left")
             .join(actors, "customer_id", "left")
             .select(*LIFECYCLE_COLUMNS))
