@@ -14,7 +14,8 @@ from rentalens.operators.quality import check_column_set as _check_column_set
 from rentalens.operators.quality import check_not_null as _check_not_null
 from rentalens.operators.quality import check_unique as _check_unique
 from rentalens.operators.upsert import SnapshotTable
-from rentalens.plans import catalogue, film_ranking, lifecycle, mart, preferences, recommend
+from rentalens.plans import catalogue, film_ranking, learned, lifecycle, mart, preferences
+from rentalens.plans import recommend
 from rentalens.plans import similarity, store_value
 from rentalens.session import run_dir, shared_dir
 from rentalens.sources import SCHEMAS, SOURCE_TABLES, Sources, table_path
@@ -233,6 +234,11 @@ def film_recommendations_weighted(spark: SparkSession, source_dir: str) -> DataF
     return recommend.film_recommendations(_inputs(spark, source_dir), weights=(3, 2, 2, 1))
 
 
+def learned_film_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten unwatched films per customer from an implicit-feedback factor model."""
+    return learned.learned_film_recommendations(_src(spark, source_dir))
+
+
 def recommendation_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the recommender's tables in order, then the checked recommendations."""
     return mart.recommendation_mart(_src(spark, source_dir),
