@@ -150,6 +150,11 @@ def similar_films(spark: SparkSession, source_dir: str) -> DataFrame:
                    similarity.similar_films(similarity.film_tokens(_src(spark, source_dir))))
 
 
+def similar_films_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Similar film pairs from banded MinHash plus an exact join for long descriptions."""
+    return similarity.similar_films_approx(similarity.film_tokens(_src(spark, source_dir)))
+
+
 def similar_film_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Families of films linked by chains of similar descriptions."""
     pairs = similarity.similar_films(similarity.film_tokens(_src(spark, source_dir)))

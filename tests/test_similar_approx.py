@@ -1,0 +1,55 @@
+"""Approximate similar films: only true pairs, exact counts, both directions, high recall."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from rentalens.plans import similarity
+from rentalens.sources import Sources
+
+SCHEMA = "film_id bigint, desc_word string"
+
+
+def _pairs(df):
+    return {(r.film_id, r.matched_film_id): r.word_matches for r in df.collect()}
+
+
+def _check(exact, approx):
+    assert all(exact.get(k) == v for k, v in approx.items())
+    assert all((b, a) in approx for a, b in approx)
+    assert sum(k in approx for k in exact) >= 0.95 * len(exact)
+    eight = [k for k, v in exact.items() if v >= 8]
+    assert sum(k in approx for k in eight) >= 0.95 * len(eight)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_against_exact(spark, folder):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(d):
+        pytest.skip(f"no {folder} tables")
+    tokens = similarity.film_tokens(Sources.from_dir(spark, d)).checkpoint()
+    exact = _pairs(similarity.similar_films(tokens))
+    assert exact
+    _check(exact, _pairs(similarity.similar_films_approx(tokens)))
+
+
+def test_long_description_pairs(spark):
+    short = [f"w{i}" for i in range(9)]
+    long = short[:6] + [f"note{i}" for i in range(40)]
+    rows = ([(1, w) for w in short] + [(2, w) for w in long]
+            + [(3, w) for w in short[:5] + ["x1", "x2", "x3", "x4"]]
+            + [(4, w) for w in short[:8] + ["y"]])
+    tokens = spark.createDataFrame(rows, SCHEMA)
+    exact = _pairs(similarity.similar_films(tokens))
+    # Jaccard of films 1 and 2 is 6 / 49, too low for MinHash; the long-set join finds it.
+    assert exact[(1, 2)] == 6 and (1, 3) not in exact
+    approx = _pairs(similarity.similar_films_approx(tokens))
+    assert approx == exact
+
+
+def test_all_long_is_exact(spark, sf001):
+    tokens = similarity.film_tokens(Sources.from_dir(spark, sf001))
+    exact = _pairs(similarity.similar_films(tokens))
+    assert _pairs(similarity.similar_films_approx(tokens, long_size=0)) == exact
