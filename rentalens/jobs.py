@@ -144,20 +144,26 @@ def film_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     return similarity.film_tokens(_src(spark, source_dir))
 
 
+def _tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    # The pair search reads its words several times; checkpointing them once keeps
+    # each read from going back to the rental history.
+    return similarity.film_tokens(_src(spark, source_dir)).checkpoint()
+
+
 def similar_films(spark: SparkSession, source_dir: str) -> DataFrame:
     """Film pairs sharing at least six words, both directions; stored."""
     return _stored(spark, "similar_films",
-                   similarity.similar_films(similarity.film_tokens(_src(spark, source_dir))))
+                   similarity.similar_films(_tokens(spark, source_dir)))
 
 
 def similar_films_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Similar film pairs from banded MinHash plus an exact join for long descriptions."""
-    return similarity.similar_films_approx(similarity.film_tokens(_src(spark, source_dir)))
+    return similarity.similar_films_approx(_tokens(spark, source_dir))
 
 
 def similar_film_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Families of films linked by chains of similar descriptions."""
-    pairs = similarity.similar_films(similarity.film_tokens(_src(spark, source_dir)))
+    pairs = similarity.similar_films(_tokens(spark, source_dir))
     return similarity.similar_film_clusters(pairs)
 
 
