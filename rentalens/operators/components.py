@@ -58,4 +58,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     labels = cur.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     roots = cur.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
-    return labels.unionByName(roots).distinct()
+    found = labels.unionByName(roots).distinct()
+    # A node seen only in self-loops has no edge left and is its own component.
+    nodes = edges.select(F.col("src").alias("node")).unionByName(
+        edges.select(F.col("dst").alias("node"))).where(F.col("node").isNotNull()).distinct()
+    return nodes.join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))

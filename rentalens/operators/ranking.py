@@ -94,14 +94,13 @@ def dense_rank_by(df: DataFrame, col: str, rank_col: str, descending: bool = Tru
     """Add the global dense rank of ``col`` (1 = highest when ``descending``).
 
     Equal values share a rank and the next value gets the next integer. NULL
-    values get a NULL rank.
+    values get a NULL rank. A descending rank is the ascending rank of the
+    negated value, so no total is needed.
     """
-    ranks, totals = value_ranks(df, col, buckets)
-    if descending:
-        rank = totals.select("_values_total").scalar() - F.col("_values_below")
-    else:
-        rank = F.col("_values_below") + 1
-    return df.join(ranks.select(col, rank.cast("long").alias(rank_col)), on=col, how="left")
+    keyed = df.withColumn("_key", -F.col(col) if descending else F.col(col))
+    ranks, _ = value_ranks(keyed, "_key", buckets)
+    rank = (F.col("_values_below") + 1).cast("long").alias(rank_col)
+    return keyed.join(ranks.select("_key", rank), on="_key", how="left").drop("_key")
 
 
 def exact_percentiles(df: DataFrame, col: str, ps: dict[str, float],
