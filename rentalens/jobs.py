@@ -216,8 +216,9 @@ def _inputs(spark: SparkSession, source_dir: str) -> recommend.RecommenderInputs
 
 def keyword_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Films similar to any film each customer rented."""
-    inp = _inputs(spark, source_dir)
-    return recommend.keyword_candidates(inp.history, inp.similar)
+    src = _src(spark, source_dir)
+    return recommend.keyword_candidates(preferences.history_keys(src),
+                                        similarity.similar_films(_tokens(spark, source_dir)))
 
 
 def recommendation_candidates(spark: SparkSession, source_dir: str) -> DataFrame:

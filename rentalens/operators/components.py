@@ -49,8 +49,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
            .where(F.col("src") != F.col("dst")).distinct()).checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(cur)).checkpoint()
-        # Settled when every edge points straight at its component's smallest node.
-        settled = nxt.subtract(cur).isEmpty() and cur.subtract(nxt).isEmpty()
+        # Settled when every edge points straight at its component's smallest node,
+        # that is when a round changes no edge (both sets are distinct).
+        settled = (nxt.withColumn("_new", F.lit(True))
+                   .join(cur.withColumn("_old", F.lit(True)), ["src", "dst"], "full_outer")
+                   .where(F.col("_new").isNull() | F.col("_old").isNull())
+                   .isEmpty())
         cur = nxt
         if settled:
             break
