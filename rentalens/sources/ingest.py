@@ -56,7 +56,9 @@ def source_ingest(src: Sources, clean_dir: str, quarantine_dir: str) -> DataFram
     summary = []
     for name in SOURCE_TABLES:
         raw = src.raw(name)
-        once, flagged = flag_rows(src, name)
+        # Flagged once and stored: both writes read it instead of repeating the
+        # de-duplication and link joins.
+        flagged = flag_rows(src, name)[1].checkpoint()
         flagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
             f"{clean_dir}/{name}")
         flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
@@ -64,12 +66,12 @@ def source_ingest(src: Sources, clean_dir: str, quarantine_dir: str) -> DataFram
         kept = spark.read.parquet(f"{clean_dir}/{name}")
         bad = spark.read.parquet(f"{quarantine_dir}/{name}")
         read = raw.agg(F.count(F.lit(1)).alias("n")).scalar()
-        distinct = once.agg(F.count(F.lit(1)).alias("n")).scalar()
         quarantined = bad.agg(F.count(F.lit(1)).alias("n")).scalar()
         rows_kept = kept.agg(F.count(F.lit(1)).alias("n")).scalar()
+        # Every row left after de-duplication is either kept or quarantined.
         summary.append(spark.range(1).select(
             F.lit(name).alias("table_name"), read.cast("long").alias("rows_read"),
-            (read - distinct).cast("long").alias("rows_repeated"),
+            (read - quarantined - rows_kept).cast("long").alias("rows_repeated"),
             quarantined.cast("long").alias("rows_quarantined"),
             rows_kept.cast("long").alias("rows_kept")))
     out = summary[0]
