@@ -13,67 +13,63 @@ from rentalens.plans import learned
 from rentalens.plans.preferences import history_keys
 from rentalens.sources import Sources
 
-SCHEMA = "customer_id bigint, film_id bigint, n long"
+TRAIN = "customer_id bigint, film_id bigint, n long"
+PAIRS = "customer_id bigint, film_id bigint"
 
 
-def _brute_force(model, train_rows, k):
-    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
-    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
-    watched = {}
-    for c, f, _ in train_rows:
-        watched.setdefault(c, set()).add(f)
-    out = {}
-    for c, u in users.items():
-        scored = sorted(((-float(u @ v), f) for f, v in items.items() if f not in watched[c]))
-        out[c] = scored[:k]
-    return out
+def _brute_force(model, pairs, k):
+    users = {r.id: np.array(r.features, dtype=float) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features, dtype=float) for r in model.itemFactors.collect()}
+    scored = {}
+    for c, f in pairs:
+        if c in users and f in items:
+            scored.setdefault(c, []).append((-float(users[c] @ items[f]), f))
+    return {c: sorted(v)[:k] for c, v in scored.items()}
 
 
 def test_matches_brute_force(spark):
     rng = random.Random(3)
     films = list(range(1, 31))
-    rows = []
-    for c in range(1, 26):
-        for f in rng.sample(films, rng.randint(1, 12)):
-            rows.append((c, f, rng.randint(1, 3)))
-    # Odd customers: one watched every film, one watched all but two, one a single film.
-    rows += [(100, f, 1) for f in films]
-    rows += [(101, f, 2) for f in films[:-2]]
-    rows += [(102, 5, 40)]
-    train = spark.createDataFrame(rows, SCHEMA)
-    model = learned.fit_model(train, learned.ModelParams(rank=4, max_iter=5))
+    train = [(c, f, rng.randint(1, 3)) for c in range(1, 26)
+             for f in rng.sample(films, rng.randint(1, 12))]
+    train += [(100, f, 1) for f in films]
+    model = learned.fit_model(spark.createDataFrame(train, TRAIN),
+                              learned.ModelParams(rank=4, max_iter=5))
+    # Customer 100 and film 7 hold most pairs, so both joins split them; film 99 and
+    # customer 555 have no factors and drop out; customer 7 has only three candidates.
+    pairs = {(100, f) for f in films} | {(c, 7) for c in range(1, 26)}
+    pairs |= {(c, rng.choice(films)) for c in range(1, 26) for _ in range(4)}
+    pairs = {(c, f) for c, f in pairs if c != 7} | {(7, 1), (7, 2), (7, 7), (3, 99), (555, 4)}
+    df = spark.createDataFrame(sorted(pairs), PAIRS)
     k = 5
-    # A base of 1 spreads customers over many list lengths.
-    got = learned.recommend_unwatched(model, train, k, base=1).collect()
-    expect = _brute_force(model, rows, k)
+    got = learned.rank_pairs(model, df, k).collect()
+    expect = _brute_force(model, pairs, k)
     by_customer = {}
     for r in got:
         by_customer.setdefault(r.customer_id, []).append(r)
-    assert 100 not in by_customer
-    assert set(by_customer) | {100} == set(expect)
+    assert set(by_customer) == set(expect) and 555 not in by_customer
     for c, recs in by_customer.items():
         recs.sort(key=lambda r: r.recommendation_position)
         assert [r.recommendation_position for r in recs] == list(range(1, len(recs) + 1))
-        want = expect[c]
-        assert len(recs) == len(want)
-        for r, (neg_score, f) in zip(recs, want):
-            assert r.film_id == f
+        assert [r.film_id for r in recs] == [f for _, f in expect[c]]
+        for r, (neg_score, _) in zip(recs, expect[c]):
             assert abs(r.score + neg_score) < 1e-4
-    assert len(by_customer[101]) == 2
+    assert len(by_customer[7]) == 3
 
 
 def test_held_out_rentals_are_found(spark):
     """Two groups of customers each rent from their own half of the catalogue."""
     rng = random.Random(11)
-    rows, held = [], {}
+    train, held, pairs = [], {}, []
     for c in range(60):
         own = list(range(0, 20)) if c < 30 else list(range(20, 40))
         picks = rng.sample(own, 9)
         held[c] = picks[0]
-        rows += [(c, f, 1) for f in picks[1:]]
-    train = spark.createDataFrame(rows, SCHEMA)
-    model = learned.fit_model(train, learned.ModelParams(rank=4, max_iter=15, seed=1))
-    recs = learned.recommend_unwatched(model, train, 5).collect()
+        train += [(c, f, 1) for f in picks[1:]]
+        pairs += [(c, f) for f in range(40) if f not in picks[1:]]
+    model = learned.fit_model(spark.createDataFrame(train, TRAIN),
+                              learned.ModelParams(rank=4, max_iter=15, seed=1))
+    recs = learned.rank_pairs(model, spark.createDataFrame(pairs, PAIRS), 5).collect()
     same_group = sum((r.customer_id < 30) == (r.film_id < 20) for r in recs) / len(recs)
     hits = sum(1 for r in recs if held[r.customer_id] == r.film_id) / len(held)
     assert same_group >= 0.9
@@ -87,20 +83,17 @@ def test_job_output_on_odd_tables(spark, odd_dir):
     assert out.columns == ["customer_id", "recommendations"]
     rows = out.collect()
     ids = [r.customer_id for r in rows]
-    assert len(ids) == len(set(ids)) and None not in ids
-    history = history_keys_rows(spark, odd_dir)
+    assert rows and len(ids) == len(set(ids)) and None not in ids
+    src = Sources.from_dir(spark, odd_dir)
+    history = history_keys(src).select("customer_id", "film_id").distinct().collect()
     watched = {(r.customer_id, r.film_id) for r in history}
-    renters = {r.customer_id for r in history}
-    assert set(ids) == renters
+    assert set(ids) <= {r.customer_id for r in history}
+    known = {r.film_id for r in src.films("film_id").where(F.col("film_id").isNotNull())
+             .collect()}
     for r in rows:
         items = json.loads(r.recommendations)
         assert [i["recommendation_position"] for i in items] == list(range(1, len(items) + 1))
         assert 1 <= len(items) <= 10
         films = [i["film_id"] for i in items]
-        assert len(films) == len(set(films))
+        assert len(films) == len(set(films)) and set(films) <= known
         assert not any((r.customer_id, f) in watched for f in films)
-
-
-def history_keys_rows(spark, source_dir):
-    return history_keys(Sources.from_dir(spark, source_dir)).select(
-        "customer_id", "film_id").where(F.col("customer_id").isNotNull()).distinct().collect()
