@@ -75,21 +75,26 @@ def favourite_actor(src: Sources, history: DataFrame | None = None) -> DataFrame
     return _favourite(per_film, src.film_actors(), "actor_id", "top_actor", "actor_points")
 
 
-def customer_taste_profile(src: Sources, history: DataFrame | None = None) -> DataFrame:
+def customer_taste_profile(src: Sources, history: DataFrame | None = None,
+                           per_film: DataFrame | None = None) -> DataFrame:
     """Favourite category and actor, every rented film id and the distinct count.
 
     ``films`` repeats a film once per rental and is sorted. It is rebuilt from
     per-film counts, so the shuffle carries one row per (customer, film).
-    Columns: ``customer_id, top_category, top_actor, films, film_count``.
+    ``per_film`` may give those counts (:func:`customer_films`) in place of
+    the history. Columns: ``customer_id, top_category, top_actor, films,
+    film_count``.
     """
-    h = history if history is not None else history_keys(src)
-    per_film = customer_films(h)
+    if per_film is None:
+        per_film = customer_films(history if history is not None else history_keys(src))
     lists = per_film.groupBy("customer_id").agg(
         F.array_sort(F.collect_list(F.struct("film_id", "n"))).alias("_pf"),
         F.count(F.lit(1)).alias("film_count"))
     films = F.flatten(F.transform("_pf", lambda x: F.array_repeat(x["film_id"], x["n"].cast("int"))))
-    cat = favourite_category(src, h).select("customer_id", "top_category")
-    act = favourite_actor(src, h).select("customer_id", "top_actor")
+    cat = _favourite(per_film, src.film_categories(), "category_id", "top_category",
+                     "category_points").select("customer_id", "top_category")
+    act = _favourite(per_film, src.film_actors(), "actor_id", "top_actor",
+                     "actor_points").select("customer_id", "top_actor")
     return (lists.join(cat, "customer_id").join(act, "customer_id")
             .select("customer_id", F.col("top_category").cast("int"),
                     F.col("top_actor").cast("long"), films.alias("films"),
