@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from rentalens.llm.tables import read_table
 
 LONG_WORD = 256
-CACHE_WORDS = 600_000
+CACHE_WORDS = 300_000
 NO_MERGE = 1 << 60
 
 # The split pattern of byte-level BPE vocabularies, and Unicode white space as it uses it.

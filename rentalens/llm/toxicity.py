@@ -45,7 +45,7 @@ TOXIC_FROM = 0.7
 #: Longer words are read in overlapping pieces.
 PIECE = 24
 #: Words whose scores a Python worker keeps.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 300_000
 SPELLED = re.compile(r"(?<!\S)(?:\w\s){3,}\w(?!\S)")
 MARKS = re.compile(r"[\W_]+")
 EDGES = ".,;:!?\"'()[]"
