@@ -21,6 +21,7 @@ from rentalens.session import run_dir, shared_dir
 from rentalens.sources import SCHEMAS, SOURCE_TABLES, Sources, table_path
 from rentalens.sources.ingest import source_ingest as _source_ingest
 from rentalens.sources.sinks import write_table
+from rentalens.sources.tables import require_columns
 from rentalens.streaming import rentals as streams
 
 
@@ -156,11 +157,6 @@ def similar_films(spark: SparkSession, source_dir: str) -> DataFrame:
                    similarity.similar_films(_tokens(spark, source_dir)))
 
 
-def similar_films_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Similar film pairs from banded MinHash plus an exact join for long descriptions."""
-    return similarity.similar_films_approx(_tokens(spark, source_dir))
-
-
 def similar_film_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Families of films linked by chains of similar descriptions."""
     pairs = similarity.similar_films(_tokens(spark, source_dir))
@@ -286,6 +282,7 @@ def check_column_set(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean and quarantine the ten tables; one summary row per table."""
+    require_columns(spark, source_dir)
     base = f"{shared_dir(spark)}/rentalens/ingest"
     return _source_ingest(_src(spark, source_dir), f"{base}/clean", f"{base}/quarantine")
 
@@ -296,8 +293,8 @@ def lifecycle_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consume the rental file as a stream into a lifecycle table; return the table."""
     root = run_dir(spark, "lifecycle_stream")
     table = SnapshotTable(spark, f"{root}/table")
-    src = _src(spark, source_dir)
-    streams.lifecycle_stream(src, streams.rental_stream(spark, table_path(source_dir, "rental")),
+    streams.lifecycle_stream(lambda: _src(spark, source_dir),
+                             streams.rental_stream(spark, table_path(source_dir, "rental")),
                              f"{root}/landing", table, f"{root}/checkpoint")
     return table.read()
 
@@ -306,7 +303,7 @@ def top_films_by_category_stream(spark: SparkSession, source_dir: str) -> DataFr
     """Consume the rental file as a stream into the top-films table; return it."""
     root = run_dir(spark, "top_films_stream")
     table = SnapshotTable(spark, f"{root}/table")
-    streams.top_films_stream(_src(spark, source_dir),
+    streams.top_films_stream(lambda: _src(spark, source_dir),
                              streams.rental_stream(spark, table_path(source_dir, "rental")),
                              table, f"{root}/checkpoint")
     return table.read()
@@ -316,8 +313,8 @@ def store_monthly_value_stream(spark: SparkSession, source_dir: str) -> DataFram
     """Consume the rental file as a stream into the store value report; return it."""
     root = run_dir(spark, "store_value_stream")
     table = SnapshotTable(spark, f"{root}/table")
-    streams.store_value_stream(_src(spark, source_dir),
+    streams.store_value_stream(lambda: _src(spark, source_dir),
                                streams.rental_stream(spark, table_path(source_dir, "rental")),
-                               table, f"{root}/checkpoint")
+                               f"{root}/landing", table, f"{root}/checkpoint")
     out = table.read()
     return out.orderBy("store_id", "rental_month")

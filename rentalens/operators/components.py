@@ -39,15 +39,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(keep).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of an undirected ``src, dst`` edge list.
 
-    Self-loops and repeated edges are allowed. Raises if the labelling has not
-    settled after ``max_rounds`` rounds.
+    Self-loops and repeated edges are allowed. Rounds go on until one changes no
+    edge, which takes about as many as the logarithm of the longest chain.
     """
     cur = (edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
            .where(F.col("src") != F.col("dst")).distinct()).checkpoint()
-    for _ in range(max_rounds):
+    settled = False
+    while not settled:
         nxt = _small_star(_large_star(cur)).checkpoint()
         # Settled when every edge points straight at its component's smallest node,
         # that is when a round changes no edge (both sets are distinct).
@@ -56,10 +57,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                    .where(F.col("_new").isNull() | F.col("_old").isNull())
                    .isEmpty())
         cur = nxt
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     labels = cur.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     roots = cur.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
     found = labels.unionByName(roots).distinct()

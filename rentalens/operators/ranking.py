@@ -150,3 +150,23 @@ def exact_percentiles(df: DataFrame, col: str, ps: dict[str, float],
         out.append(exact.alias(f"{name}_exact"))
     # Aggregating with no grouping always yields one row, NULL when empty.
     return per_name.agg(*out)
+
+
+def approx_percentiles(df: DataFrame, col: str, ps: dict[str, float],
+                       accuracy: int = 10_000) -> DataFrame:
+    """Continuous percentiles from Spark's quantile sketch, as one row of doubles.
+
+    The two values beside each position ``p * (n - 1)`` come from the sketch, with a rank error
+    of at most ``1 / accuracy`` each, and are interpolated. So tables with fewer values than
+    ``accuracy`` give the exact percentiles. NULLs are ignored; with no values the row is NULL.
+    """
+    value = F.col(col).cast("double")
+    n = df.agg(F.count(value)).first()[0]
+    places = {name: p * (n - 1) for name, p in ps.items()}
+    # The middle of a value's rank, so that rounding cannot move on to its neighbour.
+    share = lambda place: min(max((int(place) + 0.5) / max(n, 1), 0.0), 1.0)
+    asked = [share(x) for place in places.values() for x in (place, min(place + 1, n - 1))]
+    q = df.agg(F.percentile_approx(value, asked, accuracy).alias("q"))
+    return q.select(*[
+        (F.col("q")[2 * k] + (place - int(place)) * (F.col("q")[2 * k + 1] - F.col("q")[2 * k]))
+        .alias(name) for k, (name, place) in enumerate(places.items())])

@@ -45,11 +45,14 @@ def changed_customers(rental: DataFrame, target: DataFrame | None,
 def lifecycle_delta(src: Sources, changed: DataFrame) -> DataFrame:
     """Lifecycle rows, over their whole history, of the changed customers in ``renter``.
 
-    Rentals and renters are cut to the changed set before any aggregation.
+    Rentals, their payments and renters are cut to the changed set before any
+    aggregation.
     """
     keys = changed.select("customer_id").distinct()
+    rentals = src.raw("rental").join(keys, "customer_id", "left_semi")
     narrowed = src.replace(
-        rental=src.raw("rental").join(keys, "customer_id", "left_semi"),
+        rental=rentals,
+        payment=src.raw("payment").join(rentals.select("rental_id"), "rental_id", "left_semi"),
         renter=src.raw("renter").join(keys, "customer_id", "left_semi"),
     )
     return lifecycle_rows(narrowed)
@@ -75,7 +78,7 @@ def lifecycle_incremental(src: Sources, table: SnapshotTable,
     changed = changed_customers(src.raw("rental"), current, lookback)
     if changed.isEmpty():
         return current
-    delta = lifecycle_delta(src, changed)
+    delta = lifecycle_delta(src, changed).checkpoint()  # the upsert reads it twice
     table.commit(upsert_by_key(current, delta, "customer_id").select(*LIFECYCLE_COLUMNS))
     return table.read()
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentalens.functions import json_array
-from rentalens.operators.ranking import exact_percentiles
+from rentalens.operators.ranking import approx_percentiles, exact_percentiles
 from rentalens.operators.skew import join_per_key_salted
 from rentalens.operators.topk import top_k_per_group
 from rentalens.sources import Sources
@@ -38,13 +38,16 @@ def customer_activity(src: Sources) -> DataFrame:
     """
     rentals = src.rentals("rental_id", "customer_id", "rental_date", "inventory_id")
     pays = src.payments("payment_id", "rental_id", "amount", where=F.col("rental_id").isNotNull())
-    firsts = rentals.groupBy("customer_id").agg(F.min("rental_date").alias("first_rental_date"))
-    rows = rentals.join(pays, "rental_id", "left")
-    return (src.renters("customer_id")
-            .join(rows, "customer_id", "left")
-            .join(firsts, "customer_id", "left")
-            .select("customer_id", "rental_id", "rental_date", "inventory_id", "payment_id",
-                    "amount", "first_rental_date"))
+    renters = src.renters("customer_id")
+    # One row per customer on the other side, so an account with a tenth of all rentals can be
+    # split. Customers without rentals are added on their own.
+    firsts = _first_rentals(rentals).join(renters, "customer_id", "left_semi")
+    rows = join_per_key_salted(rentals, firsts, "customer_id", "_rows", "rental_id")
+    active = rows.join(pays, "rental_id", "left").select(
+        "customer_id", "rental_id", "rental_date", "inventory_id", "payment_id", "amount",
+        "first_rental_date")
+    return active.unionByName(renters.join(firsts, "customer_id", "left_anti"),
+                              allowMissingColumns=True)
 
 
 def rental_rows(src: Sources) -> DataFrame:
@@ -211,17 +214,15 @@ def customer_tiers(src: Sources) -> DataFrame:
 
     Columns: ``customer_id, first_30_day_revenue, p30, p60, p90, tier_rank``.
     """
-    return with_tiers(customer_revenue(src)).select(
+    return with_tiers(customer_revenue(src).checkpoint()).select(
         "customer_id", "first_30_day_revenue", "p30", "p60", "p90", "tier_rank")
 
 
 def customer_tiers_approx(src: Sources, accuracy: int = 10_000) -> DataFrame:
     """Tiers from Spark's quantile sketch; each cut's rank error is at most 1/accuracy."""
-    rev = customer_revenue(src)
-    q = rev.agg(F.percentile_approx(F.col("first_30_day_revenue").cast("double"),
-                                    list(TIER_CUTS.values()), accuracy).alias("q"))
-    c = q.select(F.struct(F.col("q")[0].alias("p30"), F.col("q")[1].alias("p60"),
-                          F.col("q")[2].alias("p90")).alias("c")).scalar()
+    rev = customer_revenue(src).checkpoint()
+    cuts = approx_percentiles(rev, "first_30_day_revenue", TIER_CUTS, accuracy)
+    c = cuts.select(F.struct(*cuts.columns).alias("c")).scalar()
     v = F.col("first_30_day_revenue")
     tier = (F.when(v.isNull(), F.lit("did_not_purchase"))
             .when(v >= c.getField("p90"), F.lit("platinum"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentalens.functions import month_start, within
-from rentalens.operators.ranking import exact_percentiles
+from rentalens.operators.ranking import approx_percentiles, exact_percentiles
 from rentalens.sources import Sources
 
 VALUE_START = _dt.date(2005, 1, 1)
@@ -67,9 +67,7 @@ def customer_value_band(monthly: DataFrame) -> DataFrame:
 
 def approx_band_cuts(totals: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """One row of estimated cuts from Spark's quantile sketch (rank error <= 1/accuracy)."""
-    q = totals.agg(F.percentile_approx(F.col("total_amount").cast("double"),
-                                       list(BAND.values()), accuracy).alias("q"))
-    return q.select(F.col("q")[0].alias("ten_perc"), F.col("q")[1].alias("ninety_perc"))
+    return approx_percentiles(totals, "total_amount", BAND, accuracy)
 
 
 def store_average(monthly: DataFrame, customers: DataFrame, renters: DataFrame,
@@ -110,7 +108,7 @@ def store_monthly_value_approx(src: Sources, start=VALUE_START, end=VALUE_END) -
     so the averages are exact for the cuts shown.
     Columns: ``store_id, rental_month, average_amount, ten_perc, ninety_perc``.
     """
-    monthly = monthly_customer_value(src, start, end)
+    monthly = monthly_customer_value(src, start, end).checkpoint()
     totals = customer_totals(monthly)
     c = _cut_struct(approx_band_cuts(totals))
     chosen = _band(totals, c, "ten_perc", "ninety_perc").where("is_inlier").select("customer_id")

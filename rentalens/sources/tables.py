@@ -35,6 +35,15 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def require_columns(spark: SparkSession, source_dir: str,
+                    names: Iterable[str] = SOURCE_TABLES) -> None:
+    """Fail if a table's files lack a column, which a fixed schema would read as NULL."""
+    for name in names:
+        present = spark.read.parquet(table_path(source_dir, name)).columns
+        if missing := [c for c in SCHEMAS[name].names if c not in present]:
+            raise ValueError(f"table {name} lacks {', '.join(missing)}")
+
+
 class Sources:
     """The ten source tables of one warehouse load, read lazily.
 

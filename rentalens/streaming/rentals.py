@@ -1,27 +1,24 @@
 """Structured Streaming jobs fed by rental rows as they arrive.
 
 Rental files are read as a stream in arrival order; the other tables are
-read whole. No job sets a watermark: a rental of any age can change a
+opened anew for every refresh, since they grow too. No job sets a watermark: a rental of any age can change a
 lifetime total or a period count, so no row is ever too old.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalens.functions import month_start, within
+from rentalens.functions import within
 from rentalens.operators.upsert import SnapshotTable, upsert_by_key
 from rentalens.plans.catalogue import TOP_FILMS_END, TOP_FILMS_START, top_films_from_counts
 from rentalens.plans.incremental import lifecycle_delta
-from rentalens.plans.lifecycle import LIFECYCLE_COLUMNS
-from rentalens.plans.store_value import (
-    VALUE_END,
-    VALUE_START,
-    customer_value_band,
-    store_average,
-)
+from rentalens.plans.lifecycle import LIFECYCLE_COLUMNS, customer_revenue
+from rentalens.plans.store_value import VALUE_END, VALUE_START, store_monthly_value
 from rentalens.sources import SCHEMAS, Sources
 
 
@@ -62,85 +59,95 @@ def _run(query_builder, checkpoint: str, available_now: bool, interval: str):
     return q
 
 
-def lifecycle_stream(src: Sources, rentals: DataFrame, landing: str, table: SnapshotTable,
-                     checkpoint: str, available_now: bool = True, interval: str = "1 hour"):
-    """Keep the lifecycle table current as rentals arrive.
+def lifecycle_stream(open_tables: Callable[[], Sources], rentals: DataFrame, landing: str,
+                     table: SnapshotTable, checkpoint: str, available_now: bool = True,
+                     interval: str = "1 hour"):
+    """Keep the lifecycle table current as rentals and their payments arrive.
 
-    Each micro-batch is appended to ``landing`` (the rentals seen so far), the
-    batch's customers are recomputed over that whole history and upserted
-    into ``table`` as a new snapshot. A replayed batch lands rows that are
-    de-duplicated by rental_id and recomputes the same rows, so it changes
-    nothing; progress is kept in ``checkpoint``.
+    Each micro-batch is appended to ``landing`` (the rentals seen so far). Its customers, and
+    those whose revenue no longer matches the table because a payment came later, are
+    recomputed over that whole history and upserted into ``table``. A replayed batch lands rows
+    that are de-duplicated by rental_id, so it changes nothing. ``open_tables`` is called for
+    every refresh and must list the files of the other tables anew.
     """
-    spark = src.spark
-
-    @_persisted
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("customer_id").distinct()
+    def refresh(customers: DataFrame | None) -> None:
+        spark = table.spark
+        src = open_tables()
+        src = src.replace(rental=spark.read.schema(SCHEMAS["rental"]).parquet(landing))
+        current = table.read()
+        changed = customers
+        if current is not None:
+            paid = customer_revenue(src).select("customer_id", F.col("total_revenue").alias("_now"))
+            late = current.join(paid, "customer_id").where(
+                ~F.col("_now").eqNullSafe(F.col("total_revenue"))).select("customer_id")
+            changed = late if customers is None else late.unionByName(customers)
+        changed = changed.distinct().checkpoint()
         if changed.isEmpty():
             return
-        batch.write.mode("append").parquet(landing)
-        history = spark.read.schema(SCHEMAS["rental"]).parquet(landing)
-        delta = lifecycle_delta(src.replace(rental=history), changed)
-        current = table.read()
+        delta = lifecycle_delta(src, changed).checkpoint()
         merged = delta if current is None else upsert_by_key(current, delta, "customer_id")
         table.commit(merged.select(*LIFECYCLE_COLUMNS))
 
-    return _run(rentals.writeStream.foreachBatch(apply), checkpoint, available_now, interval)
+    @_persisted
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            batch.write.mode("append").parquet(landing)
+            refresh(batch.select("customer_id"))
 
+    query = _run(rentals.writeStream.foreachBatch(apply), checkpoint, available_now, interval)
+    if available_now and table.versions():
+        refresh(None)  # payments may have come without a new rental
+    return query
 
-def top_films_stream(src: Sources, rentals: DataFrame, table: SnapshotTable, checkpoint: str,
-                     start=TOP_FILMS_START, end=TOP_FILMS_END, k: int = 10,
+
+def top_films_stream(open_tables: Callable[[], Sources], rentals: DataFrame, table: SnapshotTable,
+                     checkpoint: str, start=TOP_FILMS_START, end=TOP_FILMS_END, k: int = 10,
                      available_now: bool = True, interval: str = "1 hour"):
     """Keep the top films per category current.
 
     The stream de-duplicates rental ids in its state store (no age limit) and
     keeps a running count per copy; after each batch the counts are resolved
-    to films and the top ``k`` per category replace the stored result.
+    to films, with the other tables opened anew, and the top ``k`` per category
+    replace the stored result.
     """
     counts = (rentals.where(within("rental_date", start, end))
               .select("rental_id", "inventory_id")
               .dropDuplicates(["rental_id"])
               .groupBy("inventory_id").agg(F.count(F.lit(1)).alias("n")))
-    inventory = src.inventory("inventory_id", "film_id")
-    cats = src.film_categories()
 
     @_persisted
     def apply(batch: DataFrame, batch_id: int) -> None:
-        per_film = (batch.join(inventory, "inventory_id")
+        src = open_tables()
+        per_film = (batch.join(src.inventory("inventory_id", "film_id"), "inventory_id")
                     .groupBy("film_id").agg(F.sum("n").alias("rentals")))
-        table.commit(top_films_from_counts(per_film, cats, k))
+        table.commit(top_films_from_counts(per_film, src.film_categories(), k))
 
     return _run(counts.writeStream.outputMode("complete").foreachBatch(apply), checkpoint,
                 available_now, interval)
 
 
-def store_value_stream(src: Sources, rentals: DataFrame, table: SnapshotTable, checkpoint: str,
-                       start=VALUE_START, end=VALUE_END, keep: str = "outliers",
-                       available_now: bool = True, interval: str = "1 hour"):
+def store_value_stream(open_tables: Callable[[], Sources], rentals: DataFrame, landing: str,
+                       table: SnapshotTable, checkpoint: str, start=VALUE_START, end=VALUE_END,
+                       keep: str = "outliers", available_now: bool = True,
+                       interval: str = "1 hour"):
     """Keep the store-month value report current.
 
-    Rentals are de-duplicated in state and joined to the payments as they
-    arrive; the stream keeps each customer-month total. The percentile cuts
-    cover every customer seen so far, so after each batch the whole report
-    is rebuilt from those totals and replaces the stored one.
+    The report's rentals are appended to ``landing`` as they arrive. Payments may follow their
+    rental by days, and the percentile cuts cover every customer, so each refresh joins the
+    landed rentals with the payments of the moment and replaces the whole report. A catch-up
+    run refreshes once, at its end.
     """
-    pays = src.payments("rental_id", "amount", where=F.col("rental_id").isNotNull())
-    monthly = (rentals.where(within("rental_date", start, end))
-               .select("rental_id", "customer_id", "rental_date")
-               .dropDuplicates(["rental_id"])
-               .join(pays, "rental_id")
-               .groupBy("customer_id", month_start("rental_date").alias("rental_month"))
-               .agg(F.sum("amount").alias("amount")))
-    renters = src.renters("customer_id", "store_id")
+    def refresh() -> None:
+        landed = table.spark.read.schema(SCHEMAS["rental"]).parquet(landing)
+        table.commit(store_monthly_value(open_tables().replace(rental=landed), start, end, keep))
 
-    @_persisted
     def apply(batch: DataFrame, batch_id: int) -> None:
-        m = batch.select("customer_id", "rental_month",
-                         F.col("amount").cast("decimal(15,2)").alias("amount"))
-        band = customer_value_band(m)
-        chosen = band.where(F.col("is_inlier") == F.lit(keep == "inliers")).select("customer_id")
-        table.commit(store_average(m, chosen, renters))
+        batch.write.mode("append").parquet(landing)
+        if not available_now:
+            refresh()
 
-    return _run(monthly.writeStream.outputMode("complete").foreachBatch(apply), checkpoint,
-                available_now, interval)
+    query = _run(rentals.where(within("rental_date", start, end)).writeStream.foreachBatch(apply),
+                 checkpoint, available_now, interval)
+    if available_now:
+        refresh()
+    return query

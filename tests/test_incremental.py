@@ -10,8 +10,15 @@ from fixture import RENTALS, fixture_sources
 from rentalens.operators.upsert import SnapshotTable, upsert_by_key
 from rentalens.plans import incremental as inc
 from rentalens.plans.lifecycle import lifecycle_rows
-from rentalens.sources import SCHEMAS
-from rentalens.streaming import lifecycle_stream, rental_stream
+from rentalens.sources import SCHEMAS, Sources
+from rentalens.plans.catalogue import top_films_by_category
+from rentalens.plans.store_value import store_monthly_value
+from rentalens.streaming import (
+    lifecycle_stream,
+    rental_stream,
+    store_value_stream,
+    top_films_stream,
+)
 
 
 def _by_customer(df):
@@ -68,7 +75,7 @@ def test_stream_catches_late_rows_and_resumes(spark, scratch):
     ckpt, landing = f"{scratch}/ckpt", f"{scratch}/landing"
 
     def run():
-        lifecycle_stream(src, rental_stream(spark, folder), landing, table, ckpt)
+        lifecycle_stream(lambda: src, rental_stream(spark, folder), landing, table, ckpt)
 
     run()
     assert sorted(_by_customer(table.read())) == [1]
@@ -84,3 +91,49 @@ def test_stream_catches_late_rows_and_resumes(spark, scratch):
     expected = _by_customer(lifecycle_rows(all_rows).where("customer_id in (1, 2, 3)"))
     assert _by_customer(table.read()) == expected
     assert len([n for n in os.listdir(f"{ckpt}/commits") if not n.startswith(".")]) == 2
+
+
+def test_streams_pick_up_payments_that_come_later(spark, scratch):
+    """The other tables lie in files that grow between the runs, as in a warehouse."""
+    folder = f"{scratch}/tables"
+    whole = fixture_sources(spark)
+    for name in ("renter", "inventory", "film", "film_category", "film_actor", "rental"):
+        whole.raw(name).write.parquet(f"{folder}/{name}.parquet")
+    pays = whole.raw("payment")
+    pays.where("payment_id in (1, 4)").write.parquet(f"{folder}/payment.parquet")
+    names = ("renter", "inventory", "film", "film_category", "film_actor", "rental", "payment")
+
+    def tables():
+        return Sources.from_dir(spark, folder, names)
+
+    lifecycle, value, top = (SnapshotTable(spark, f"{scratch}/{n}") for n in ("l", "v", "t"))
+
+    def run():
+        arriving = lambda: rental_stream(spark, f"{folder}/rental.parquet")
+        lifecycle_stream(tables, arriving(), f"{scratch}/l_in", lifecycle, f"{scratch}/l_at")
+        store_value_stream(tables, arriving(), f"{scratch}/v_in", value, f"{scratch}/v_at")
+        top_films_stream(tables, arriving(), top, f"{scratch}/t_at")
+
+    def check():
+        renting = lifecycle_rows(tables()).where("last_rental_date is not null")
+        assert _by_customer(lifecycle.read()) == _by_customer(renting)
+        rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+        assert rows(value.read()) == rows(store_monthly_value(tables()))
+        assert rows(top.read()) == rows(top_films_by_category(tables()))
+
+    run()
+    check()
+    pays.where("payment_id not in (1, 4)").write.mode("append").parquet(f"{folder}/payment.parquet")
+    run()
+    check()
+    more = fixture_sources(spark, rentals=[(9, dt.datetime(2005, 9, 1), 100, 3)]).raw("rental")
+    more.write.mode("append").parquet(f"{folder}/rental.parquet")
+    run()
+    check()
+
+
+def test_refresh_reads_only_payments_of_changed_customers(spark):
+    src = fixture_sources(spark)
+    changed = spark.createDataFrame([(2,)], "customer_id long")
+    delta = inc.lifecycle_delta(src, changed)
+    assert _by_customer(delta) == {2: _by_customer(lifecycle_rows(src))[2]}

@@ -14,62 +14,62 @@ from rentalens.plans.preferences import history_keys
 from rentalens.sources import Sources
 
 TRAIN = "customer_id bigint, film_id bigint, n long"
-PAIRS = "customer_id bigint, film_id bigint"
 
 
-def _brute_force(model, pairs, k):
+def _brute_force(model, watched, k):
     users = {r.id: np.array(r.features, dtype=float) for r in model.userFactors.collect()}
     items = {r.id: np.array(r.features, dtype=float) for r in model.itemFactors.collect()}
-    scored = {}
-    for c, f in pairs:
-        if c in users and f in items:
-            scored.setdefault(c, []).append((-float(users[c] @ items[f]), f))
-    return {c: sorted(v)[:k] for c, v in scored.items()}
+    lists = {c: sorted((-float(u @ v), f) for f, v in items.items() if (c, f) not in watched)[:k]
+             for c, u in users.items()}
+    return {c: films for c, films in lists.items() if films}
 
 
-def test_matches_brute_force(spark):
-    rng = random.Random(3)
-    films = list(range(1, 31))
-    train = [(c, f, rng.randint(1, 3)) for c in range(1, 26)
-             for f in rng.sample(films, rng.randint(1, 12))]
-    train += [(100, f, 1) for f in films]
-    model = learned.fit_model(spark.createDataFrame(train, TRAIN),
-                              learned.ModelParams(rank=4, max_iter=5))
-    # Customer 100 and film 7 hold most pairs, so both joins split them; film 99 and
-    # customer 555 have no factors and drop out; customer 7 has only three candidates.
-    pairs = {(100, f) for f in films} | {(c, 7) for c in range(1, 26)}
-    pairs |= {(c, rng.choice(films)) for c in range(1, 26) for _ in range(4)}
-    pairs = {(c, f) for c, f in pairs if c != 7} | {(7, 1), (7, 2), (7, 7), (3, 99), (555, 4)}
-    df = spark.createDataFrame(sorted(pairs), PAIRS)
-    k = 5
-    got = learned.rank_pairs(model, df, k).collect()
-    expect = _brute_force(model, pairs, k)
+def _check_against_brute_force(model, watched_df, k, **blocks):
+    watched = {(r.customer_id, r.film_id) for r in watched_df.collect()}
+    expect = _brute_force(model, watched, k)
     by_customer = {}
-    for r in got:
+    for r in learned.rank_unwatched(model, watched_df, k, **blocks).collect():
         by_customer.setdefault(r.customer_id, []).append(r)
-    assert set(by_customer) == set(expect) and 555 not in by_customer
+    assert set(by_customer) == set(expect)
     for c, recs in by_customer.items():
         recs.sort(key=lambda r: r.recommendation_position)
         assert [r.recommendation_position for r in recs] == list(range(1, len(recs) + 1))
-        assert [r.film_id for r in recs] == [f for _, f in expect[c]]
-        for r, (neg_score, _) in zip(recs, expect[c]):
-            assert abs(r.score + neg_score) < 1e-4
-    assert len(by_customer[7]) == 3
+        assert not any((c, r.film_id) in watched for r in recs)
+        assert np.allclose([r.score for r in recs], [-s for s, _ in expect[c]], atol=1e-6)
+    return by_customer
+
+
+def test_matches_brute_force(spark):
+    rng = random.Random(3)
+    films = list(range(1, 31))
+    train = [(c, f, rng.randint(1, 3)) for c in range(1, 26)
+             for f in rng.sample(films, rng.randint(1, 12))]
+    train += [(100, f, 1) for f in films] + [(101, f, 1) for f in films[2:]]
+    df = spark.createDataFrame(train, TRAIN)
+    model = learned.fit_model(df, learned.ModelParams(rank=4, max_iter=5))
+    lists = _check_against_brute_force(model, df.select("customer_id", "film_id"), 5,
+                                       users_per_block=7, films_per_block=9)
+    assert 100 not in lists and len(lists[101]) == 2  # who saw all, and all but two
+
+
+def test_whole_catalogue_is_ranked(spark, sf001):
+    train = learned.interactions(Sources.from_dir(spark, sf001)).checkpoint()
+    model = learned.fit_model(train)
+    _check_against_brute_force(model, train.select("customer_id", "film_id"), 10)
 
 
 def test_held_out_rentals_are_found(spark):
     """Two groups of customers each rent from their own half of the catalogue."""
     rng = random.Random(11)
-    train, held, pairs = [], {}, []
+    train, held = [], {}
     for c in range(60):
         own = list(range(0, 20)) if c < 30 else list(range(20, 40))
         picks = rng.sample(own, 9)
         held[c] = picks[0]
         train += [(c, f, 1) for f in picks[1:]]
-        pairs += [(c, f) for f in range(40) if f not in picks[1:]]
-    model = learned.fit_model(spark.createDataFrame(train, TRAIN),
-                              learned.ModelParams(rank=4, max_iter=15, seed=1))
-    recs = learned.rank_pairs(model, spark.createDataFrame(pairs, PAIRS), 5).collect()
+    df = spark.createDataFrame(train, TRAIN)
+    model = learned.fit_model(df, learned.ModelParams(rank=4, max_iter=15, seed=1))
+    recs = learned.rank_unwatched(model, df.select("customer_id", "film_id"), 5).collect()
     same_group = sum((r.customer_id < 30) == (r.film_id < 20) for r in recs) / len(recs)
     hits = sum(1 for r in recs if held[r.customer_id] == r.film_id) / len(held)
     assert same_group >= 0.9
