@@ -145,7 +145,7 @@ def plan_partitions(n: int, both: np.ndarray, distance: int) -> list[tuple[list[
     plans = []
     for parts in range(1, distance + 3):
         groups = correlated_parts(n, both, parts)
-        cost, thresholds = allocate(n, mean, groups, distance)
+        cost, thresholds = allocate(max(n, 1), mean, groups, distance)
         plans.append((cost, [(g, t) for g, t in zip(groups, thresholds) if t >= 0]))
     return min(plans, key=lambda p: p[0])[1]
 
