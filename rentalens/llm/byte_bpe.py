@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from rentalens.llm.tables import read_table
 
 LONG_WORD = 256
-CACHE_WORDS = 300_000
+CACHE_WORDS = 800_000
 NO_MERGE = 1 << 60
 
 # The split pattern of byte-level BPE vocabularies, and Unicode white space as it uses it.
@@ -112,7 +112,13 @@ class ByteBpe(dict):
         self.special_split = re.compile(f"({'|'.join(map(re.escape, self.special))})")
 
     def __missing__(self, chunk: str) -> bytes:
-        pre_tokens = PRE_TOKEN.findall(chunk)
+        # Most chunks are a word, perhaps with a mark behind it, and need no pattern.
+        if chunk.removeprefix(" ").isalpha():
+            pre_tokens = [chunk]
+        elif chunk[-1] in ",." and chunk[:-1].removeprefix(" ").isalpha():
+            pre_tokens = [chunk[:-1], chunk[-1]]
+        else:
+            pre_tokens = PRE_TOKEN.findall(chunk)
         if len(pre_tokens) > 1:
             ids = b"".join([self[p] for p in pre_tokens])
         else:
