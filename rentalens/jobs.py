@@ -14,9 +14,8 @@ from rentalens.operators.quality import check_column_set as _check_column_set
 from rentalens.operators.quality import check_not_null as _check_not_null
 from rentalens.operators.quality import check_unique as _check_unique
 from rentalens.operators.upsert import SnapshotTable
-from rentalens.plans import catalogue, film_ranking, learned, lifecycle, mart, preferences
-from rentalens.plans import recommend
-from rentalens.plans import similarity, store_value
+from rentalens.plans import accuracy, catalogue, film_ranking, learned, lifecycle, mart
+from rentalens.plans import preferences, recommend, similarity, store_value
 from rentalens.session import run_dir, shared_dir
 from rentalens.sources import SCHEMAS, SOURCE_TABLES, Sources, table_path
 from rentalens.sources.ingest import source_ingest as _source_ingest
@@ -247,6 +246,11 @@ def learned_film_recommendations(spark: SparkSession, source_dir: str) -> DataFr
     return learned.learned_film_recommendations(_src(spark, source_dir))
 
 
+def recommendation_holdout_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of customers whose last month of rentals each recommender foresaw."""
+    return accuracy.recommendation_holdout_accuracy(_src(spark, source_dir))
+
+
 def recommendation_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the recommender's tables in order, then the checked recommendations."""
     return mart.recommendation_mart(_src(spark, source_dir),

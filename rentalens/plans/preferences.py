@@ -14,12 +14,13 @@ from rentalens.operators.topk import argmax_per_group
 from rentalens.sources import Sources
 
 
-def history_keys(src: Sources) -> DataFrame:
+def history_keys(src: Sources, *more: str) -> DataFrame:
     """``customer_id, rental_id, inventory_id, film_id`` of every resolvable rental.
 
-    A rental takes part when its customer, copy and film all exist.
+    A rental takes part when its customer, copy and film all exist. ``more`` names
+    further rental columns to keep.
     """
-    return (src.rentals("rental_id", "customer_id", "inventory_id")
+    return (src.rentals("rental_id", "customer_id", "inventory_id", *more)
             .join(src.renters("customer_id"), "customer_id", "left_semi")
             .join(src.inventory("inventory_id", "film_id"), "inventory_id")
             .join(src.films("film_id"), "film_id", "left_semi"))
