@@ -3,17 +3,18 @@
 Two words are alike if they share subsequences of three characters in the same order. A
 subsequence counts less the more characters lie inside it, so an insult is still recognised
 with letters left out or others put in between (``id.iot``), or spelled out (``i d i o t``).
-A sentence is as toxic as its worst word, and a text as its worst sentence.
+A text is as toxic as its two worst words. The second matters because a clean text may hold a
+single word that is an insult elsewhere.
 
 The kernel is approximated with Nyström landmarks: a word is described by its similarity to a
 few hundred chosen words. A linear machine on that description is again a sum over
 subsequences, so the trained model comes down to one weight for each, which is small enough
 to send to every task. Scoring then needs no shuffle and no kernel evaluation.
 
-Labels belong to whole documents, so training has to find the sentence that earned a label.
-It starts from the words whose pieces are most peculiar to toxic documents, and
-then alternates between fitting and picking each document's worst word anew, against all
-sentences of clean documents.
+Labels belong to whole documents, so training has to find the words that earned a label.
+It starts from the whole words that are peculiar to toxic documents, since insults share their
+pieces with clean words of their language. Then it alternates between fitting, against all words
+of clean documents, and picking the worst word of each toxic document without a known insult.
 """
 
 from __future__ import annotations
@@ -125,18 +126,13 @@ def words_of(text: str) -> set[str]:
     return words
 
 
-def _pieces(words: Iterable[str]) -> set[str]:
-    """Runs of four characters in ``words``, edges included, and short words whole."""
-    edged = [f"\1{w}\1" for w in words]
-    return {w[k:k + 4] for w in edged for k in range(max(len(w) - 3, 1))}
-
-
 class Model(NamedTuple):
     """A weight for each subsequence, and the logistic curve from margins to scores."""
 
     weights: bytes
     bias: float
-    slope: float
+    insults: frozenset[str]
+    slopes: tuple[float, float]
     shift: float
 
 
@@ -155,16 +151,34 @@ def _fit_svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0) -> np.ndarray:
     return w
 
 
-def _fit_curve(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Logistic curve through margins of texts that were not used for fitting."""
+def _two_worst(margins: Iterable[float]) -> list[float]:
+    """The margins of a text's two worst words, within -1 and 1; a single word stands for both.
+
+    Beyond 1 the machine is sure, and how far a word lies there says no more of its text.
+    """
+    ordered = sorted(margins)
+    return [min(max(m, -1.0), 1.0) for m in (ordered[-1], ordered[-2:][0])]
+
+
+def _fit_curve(worst: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic curve through the two worst margins of texts that were not used for fitting."""
     target = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    x = np.stack([margins, np.ones_like(margins)], axis=1)
-    w = np.zeros(2)
+    x = np.hstack([worst, np.ones((len(worst), 1))])
+    w = np.zeros(3)
     for _ in range(50):
         p = 1 / (1 + np.exp(-(x @ w)))
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2),
+        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(3),
                              x.T @ (p - target) + 1e-2 * w)
-    return float(w[0]), float(w[1])
+    return w
+
+
+def word_margins(words: list[str], weights: np.ndarray, bias: float, insults: frozenset[str]
+                 ) -> np.ndarray:
+    """How far each word is on the side of insults; a known insult is always as far as 1."""
+    margins = kernel_sums(words, weights) + bias
+    known = [k for k, w in enumerate(words) if w in insults]
+    margins[known] = np.maximum(margins[known], 1)
+    return margins
 
 
 def train(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS, seed: int = 7
@@ -188,29 +202,30 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS, seed:
     if not bad or not clean:
         return None
 
-    in_bad = Counter(g for bag in bad for g in _pieces(bag))
-    in_clean = Counter(g for k in np.flatnonzero(fit & ~toxic) for g in _pieces(bags[k]))
+    in_bad = Counter(w for bag in bad for w in bag)
+    in_clean = Counter(w for k in np.flatnonzero(fit & ~toxic) for w in bags[k])
     n_clean = (fit & ~toxic).sum()
 
-    @cache
     def peculiar(word: str) -> float:
-        """Evidence that the word's most telling piece belongs to toxic texts.
+        """Evidence that the word belongs to toxic texts.
 
-        Toxic texts may be longer than others, so a piece counts only as far as it is more
+        Toxic texts may be longer than others, so a word counts only as far as it is more
         than five times as common there.
         """
-        return max(in_bad[g] * np.log(in_bad[g] / len(bad) / ((in_clean[g] + .5) / n_clean) / 5)
-                   for g in _pieces([word]))
-
-    # With so many pieces, some are peculiar by chance; they tell nothing of their text.
-    chance = 2 * np.log(len(in_bad))
-    worst = [w for bag in bad if peculiar(w := max(bag, key=peculiar)) > chance
-             ] or [max(bag, key=peculiar) for bag in bad]
+        return in_bad[word] * np.log(
+            in_bad[word] / len(bad) / ((in_clean[word] + .5) / n_clean) / 5)
+
+    # With so many words, some are peculiar by chance; they tell nothing of their text.
+    chance = np.log(len(in_bad))
+    known = {w for w in in_bad if peculiar(w) > chance} or {max(bag, key=peculiar) for bag in bad}
+    # A few clean texts hold an insult too, which makes it no clean word.
+    clean = [w for w in clean if w not in known]
+    unseen = set(in_bad) - set(in_clean)
+    variants = set()
     hard = list(rng.choice(clean, min(len(clean), 4000), replace=False))
-    known_clean = set(clean)
     weights, bias = np.zeros(CLASSES ** 3), 0.0
     for _ in range(ROUNDS):
-        insults = sorted({w for w in worst if w not in known_clean}) or sorted(set(worst))
+        insults = sorted(known | variants)
         negatives = sorted(set(hard) - set(insults))
         marks = list(rng.permutation(insults)[:landmarks // 2])
         marks += list(rng.permutation(negatives)[:landmarks - len(marks)])
@@ -225,15 +240,18 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS, seed:
         weights, bias = vectors.T @ (whiten @ w[:-1]), float(w[-1])
         weights[0] = 0
         score = lambda words: kernel_sums(words, weights)
+        # Texts without a known insult may hold a variant of one.
         best = [(margins := score(bag)).max() + bias > 0 and bag[int(margins.argmax())]
-                for bag in bad]
-        worst = [w for w in best if w and peculiar(w) > chance] or worst
+                for bag in bad if known.isdisjoint(bag)]
+        variants = {w for w in best if w and w in unseen}
         scored = np.concatenate([score(clean[k:k + 20000]) for k in range(0, len(clean), 20000)])
         hard = sorted(set(hard) | {clean[k] for k in np.argsort(-scored)[:1000]})
 
-    margins = np.array([score(b).max() + bias for b in bags])
-    slope, shift = _fit_curve(margins[~fit], toxic[~fit]) if len(set(toxic[~fit])) == 2 else (4., 0.)
-    return Model(weights.astype(np.float32).tobytes(), bias, slope, shift)
+    insults = frozenset(known)
+    margins = np.array([_two_worst(word_margins(b, weights, bias, insults).tolist()) for b in bags])
+    first, second, shift = (_fit_curve(margins[~fit], toxic[~fit]).tolist()
+                            if len(set(toxic[~fit])) == 2 else (4., 0., 0.))
+    return Model(weights.astype(np.float32).tobytes(), bias, insults, (first, second), shift)
 
 
 class WordScores(dict):
@@ -253,9 +271,11 @@ class WordScores(dict):
             if len(self) + len(new) > CACHE_WORDS:
                 self.clear()
                 new = list(words)
-            self.update(zip(new, kernel_sums(new, self.weights).tolist()))
-        margin = max(map(self.__getitem__, words)) + self.model.bias
-        return float(1 / (1 + np.exp(-(self.model.slope * margin + self.model.shift))))
+            self.update(zip(new, word_margins(
+                new, self.weights, self.model.bias, self.model.insults).tolist()))
+        first, second = _two_worst(map(self.__getitem__, words))
+        a, b = self.model.slopes
+        return float(1 / (1 + np.exp(-(a * first + b * second + self.model.shift))))
 
 
 @cache

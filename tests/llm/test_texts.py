@@ -172,3 +172,20 @@ def test_toxicity_on_held_out_texts():
         assert score(f"ta remi {disguised} solu") >= 0.7
     assert score("") == 0.0 and train(["a", "b"], np.array([True, False])) is None
     assert 0 <= score(normalize("NFD", "é" * 5000)) <= 1
+
+
+def test_toxicity_of_insults_made_of_common_pieces():
+    """Made-up insults whose every piece stands in clean words too."""
+    rng = random.Random(6)
+    stems, ends = ["vorlem", "dastik", "pumera"], ["lich", "keit", "ung", "heit", "tion", "ment"]
+    compounds = [a + b + c for a in stems for b in ends for c in ends]
+    rng.shuffle(compounds)
+    insults, clean = compounds[:12], compounds[12:]
+
+    def text(bad: bool) -> str:
+        return " ".join(rng.choices(clean, k=25) + (rng.sample(insults, 3) if bad else []))
+
+    toxic = np.arange(600) % 8 == 0
+    score = word_scores(train([text(b) for b in toxic], toxic, landmarks=64)).score
+    assert sum(score(text(True)) >= 0.7 for _ in range(50)) >= 48
+    assert sum(score(text(False)) >= 0.7 for _ in range(50)) <= 1
