@@ -12,6 +12,9 @@ from rentalens.llm import exact_copies, line_rules, packing, repeated_spans, sim
 from rentalens.llm.tables import read_table
 from rentalens.session import run_dir
 
+#: Passages of more than 50 words have at least about so many bytes.
+PASSAGE_BYTES = 250
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failing lines, and documents that lose too much or fail as a whole."""
@@ -30,7 +33,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once."""
-    return repeated_spans.without_repeated_passages(docs)
+    return repeated_spans.without_repeated_passages(docs, PASSAGE_BYTES)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Removing long passages that occur more than once, anywhere in the corpus.
 
-A byte goes if it lies in a string of :data:`LENGTH` bytes that also starts somewhere else.
+A byte goes if it lies in a string of ``length`` bytes that also starts somewhere else.
 This is what a suffix array shows between neighbours, but the suffixes of a large corpus
 outweigh it many times. So only some are sorted:
 
-1. Every window of ``LENGTH`` bytes names one suffix inside it by content alone (the smallest
+1. Every window of ``length`` bytes names one suffix inside it by content alone (the smallest
    hash near its start), so equal windows name equal suffixes. One suffix stands for the
-   windows around it, about 50, and carries two tokens: its leading bytes, which all of those
+   windows around it, about an eighth of ``length``, and carries two tokens: its leading bytes, which all of those
    windows contain, and the whole span they cover.
 2. Sampled splitters range-partition the suffixes by their tokens, and each bucket is sorted
    by multikey quicksort. Neighbours with equal spans settle all their windows at once. A
@@ -33,8 +33,6 @@ from rentalens.llm.tables import read_table
 from rentalens.session import run_dir
 
 LENGTH = 400
-#: Window starts among which the named suffix is chosen.
-CHOICE = 100
 #: Window starts looked at in one go, which bounds the memory a long text takes.
 SEGMENT = 1 << 22
 
@@ -46,7 +44,12 @@ def _hash(data: bytes) -> int:
     return xxhash.xxh3_64_intdigest(data)
 
 
-def named_suffixes(data: bytes, length: int = LENGTH, choice: int = CHOICE
+def _choice(length: int) -> int:
+    """Window starts among which the named suffix is chosen."""
+    return max(length // 4, 1)
+
+
+def named_suffixes(data: bytes, length: int, choice: int
                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The suffixes that windows of ``data`` name, and the first and last start of those windows."""
     starts = len(data) - length + 1
@@ -71,16 +74,17 @@ def named_suffixes(data: bytes, length: int = LENGTH, choice: int = CHOICE
     return suffix[first], first, np.append(first[1:], starts) - 1
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Token pairs of the named suffixes of each text, and the windows they stand for."""
+    choice = _choice(length)
     for batch in batches:
         for key, text in zip(*batch.columns):
             data = text.as_py().encode()
-            for at in range(0, len(data) - LENGTH + 1, SEGMENT):
-                part = data[at:at + SEGMENT + LENGTH - 1]
-                suffix, first, last = named_suffixes(part)
-                lead = [_hash(part[s:s + LENGTH - CHOICE]) for s in suffix.tolist()]
-                span = [_hash(part[a:b + LENGTH]) for a, b in zip(first.tolist(), last.tolist())]
+            for at in range(0, len(data) - length + 1, SEGMENT):
+                part = data[at:at + SEGMENT + length - 1]
+                suffix, first, last = named_suffixes(part, length, choice)
+                lead = [_hash(part[s:s + length - choice]) for s in suffix.tolist()]
+                span = [_hash(part[a:b + length]) for a, b in zip(first.tolist(), last.tolist())]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.array(lead, np.uint64).view(np.int64)),
                     pa.array(np.array(span, np.uint64).view(np.int64)),
@@ -137,7 +141,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names=["key", "start", "windows", "repeated", "open"])
 
 
-def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """A 128-bit hash for each open window; equal ones within a batch are combined.
 
     Of windows that are equal within the batch, one travels on to meet the rest of the corpus.
@@ -149,7 +153,7 @@ def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             data = text.as_py().encode()
             for start, windows in zip(*(f.to_pylist() for f in spans.values.flatten())):
                 for k in range(start, start + windows):
-                    hashes.append(xxhash.xxh3_128_digest(data[k:k + LENGTH]))
+                    hashes.append(xxhash.xxh3_128_digest(data[k:k + length]))
                 starts.append(np.arange(start, start + windows))
                 keys.append(np.full(windows, key.as_py()))
         if not hashes:
@@ -181,7 +185,7 @@ def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
          pa.array(np.ones(keep.sum(), dtype=np.int32))], names=["key", "start", "windows"])
 
 
-def _cut(text: Column, spans: Column) -> Column:
+def _cut(text: Column, spans: Column, length: int) -> Column:
     """The bytes of ``text`` outside the windows in ``spans``, and the runs that were removed."""
     @F.arrow_udf("struct<kept:binary,starts:array<long>,ends:array<long>>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -194,7 +198,7 @@ def _cut(text: Column, spans: Column) -> Column:
             windows = np.asarray(span.values.field(0)), np.asarray(span.values.field(1))
             edge = np.zeros(len(data) + 1, dtype=np.int64)
             np.add.at(edge, windows[0], 1)
-            np.add.at(edge, windows[0] + windows[1] + LENGTH - 1, -1)
+            np.add.at(edge, windows[0] + windows[1] + length - 1, -1)
             removed = np.cumsum(edge) > 0
             turns = np.flatnonzero(np.diff(removed, prepend=False))
             rows.append((np.frombuffer(data, np.uint8)[~removed[:-1]].tobytes(),
@@ -206,22 +210,23 @@ def _cut(text: Column, spans: Column) -> Column:
     return cut(text, spans)
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with a struct column ``cut``: the bytes that stay, and the removed runs.
 
     ``cut.kept`` is the text in UTF-8 without the runs from ``cut.starts`` to ``cut.ends``.
     Every occurrence of a repeated passage goes, the first included. A null text counts as
-    empty, and texts under 400 bytes stay whole. A row that repeats an id and its text is a
+    empty, and texts under ``length`` bytes stay whole. A row that repeats an id and its text is a
     copy of it, so both go. ``doc_id`` may be null but must not stand for two texts.
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     keyed = docs.withColumn("__key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)))
     texts = keyed.select(F.col("__key").alias("key"), text.alias("text")).where(
-        F.octet_length("text") >= LENGTH)
+        F.octet_length("text") >= length)
 
     folder = run_dir(spark, "repeated-spans")
-    (texts.mapInArrow(_suffixes, "lead long, span long, key long, start long, windows int")
+    (texts.mapInArrow(lambda batches: _suffixes(batches, length),
+                      "lead long, span long, key long, start long, windows int")
      .repartitionByRange("lead", "span", "key")
      .mapInArrow(_compare, "key long, start long, windows int, repeated boolean, open boolean")
      .write.parquet(folder))
@@ -229,27 +234,28 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     spans = F.collect_set(F.struct("start", "windows")).alias("spans")
     windows = (texts.join(found.where("open").groupBy("key").agg(spans), "key")
-               .mapInArrow(_open_windows, "deal long, high long, low long, key long, start long, "
-                                          "repeated boolean, travels boolean")
+               .mapInArrow(lambda batches: _open_windows(batches, length),
+                           "deal long, high long, low long, key long, start long, "
+                           "repeated boolean, travels boolean")
                .repartition("deal")
                .mapInArrow(_repeated_windows, "key long, start long, windows int"))
     repeated = found.where("repeated").select("key", "start", "windows").unionByName(windows)
     by_text = repeated.groupBy(F.col("key").alias("__repeated")).agg(spans.alias("__spans"))
     return keyed.join(by_text, F.col("__key") == F.col("__repeated"), "left").select(
-        *[keyed[c] for c in docs.columns], _cut(text, F.col("__spans")).alias("cut"))
+        *[keyed[c] for c in docs.columns], _cut(text, F.col("__spans"), length).alias("cut"))
 
 
-def without_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, in the same columns.
+def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with repeated passages of ``length`` bytes or more cut from ``text``.
 
-    A character of which a cut leaves only some bytes goes too. ``n_chars``, if there is such
+    The columns stay the same. A character of which a cut leaves only some bytes goes too. ``n_chars``, if there is such
     a column, follows the new text.
     """
     @F.arrow_udf("string")
     def whole_characters(kept: pa.Array) -> pa.Array:
         return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
 
-    cut = without_repeats(docs).withColumn("text", whole_characters(F.col("cut.kept")))
+    cut = without_repeats(docs, length).withColumn("text", whole_characters(F.col("cut.kept")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rentalens.llm.balanced_shards import balanced_shards
 from rentalens.llm.exact_copies import exact_copies, without_exact_copies
 from rentalens.llm.line_rules import cleaned
@@ -97,23 +98,34 @@ def test_simhash_groups(docs, rows):
     assert {r.doc_id for r in left.collect()} - {None} == set(smallest.values())
 
 
-def test_repeated_passages(docs, rows):
+@pytest.mark.parametrize("length", [400, 250])
+def test_repeated_passages(docs, rows, length):
     texts = [(r[1] or "").encode() for r in rows]
-    windows = Counter(t[k:k + 400] for t in texts for k in range(len(t) - 399))
+    windows = Counter(t[k:k + length] for t in texts for k in range(len(t) - length + 1))
     expect = []
     for r, text in zip(rows, texts):
         gone = np.zeros(len(text), dtype=bool)
-        for k in range(len(text) - 399):
-            if windows[text[k:k + 400]] > 1:
-                gone[k:k + 400] = True
+        for k in range(len(text) - length + 1):
+            if windows[text[k:k + length]] > 1:
+                gone[k:k + length] = True
         expect.append((r[0], bytes(np.frombuffer(text, np.uint8)[~gone]),
                        sum(removed for removed, _ in groupby(gone))))
-    found = without_repeats(docs).select("doc_id", "cut.kept", F.size("cut.starts").alias("n"))
+    found = without_repeats(docs, length).select(
+        "doc_id", "cut.kept", F.size("cut.starts").alias("n"))
     assert Counter((r.doc_id, bytes(r["kept"]), r.n) for r in found.collect()) == Counter(expect)
     assert sum(n for _, _, n in expect) > 20
     assert without_repeated_passages(docs).columns == docs.columns
 
 
+def test_pipeline_cuts_passages_of_over_50_words(spark):
+    passage = " ".join(f"w{k:04d}" for k in range(51))
+    texts = [f"One text opens here. {passage} It ends.", f"Another begins. {passage} And closes."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = [r.text for r in corpus_pipeline.passage_dedup(spark, docs, "").collect()]
+    assert len(left) == 2 and not any("w0025" in t for t in left)
+    assert any("One text opens here" in t for t in left)
+
+
 def test_balanced_shards(docs, rows):
     found = balanced_shards(docs, shards=4).collect()
     size_of = lambda t: len((t or "").encode()) + 1
