@@ -97,8 +97,12 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive all pages under the shared checkpoint folder and read the records back."""
+    """Archive all pages under the shared checkpoint folder and read the records back.
+
+    ``warc_sha256`` is the digest of each whole record, as put together from header and payload.
+    """
     folder = run_dir(spark, "web-archive")
     write_archive(read_table(spark, sf_dir, "pages"), folder)
     return read_archive(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+        F.sha2("warc", 256).alias("warc_sha256"))

@@ -22,7 +22,7 @@ from rentalens.llm.packing import packed_pieces
 from rentalens.llm.repeated_spans import without_repeated_passages, without_repeats
 from rentalens.llm.simhash_groups import simhash, simhash_groups, without_near_copies
 from rentalens.llm.toxicity import scored
-from rentalens.llm.web_archive import read_archive, write_archive
+from rentalens.llm.web_archive import archived_pages, read_archive, write_archive
 
 # Columns beyond the two that operators read, under names that their results also use.
 SCHEMA = "doc_id long, text string, kept string, fp long, score string, n_chars int"
@@ -186,3 +186,14 @@ def test_web_archive_round_trip(spark, scratch):
         head, _, block = bytes(r.warc).partition(b"\r\n\r\n")
         length = int(re.search(rb"Content-Length: (\d+)", head)[1])
         assert block == (data if response else b"") + b"\r\n\r\n" and length == len(block) - 4
+
+
+def test_archived_pages_rebuild_whole_records(spark, scratch):
+    pages = spark.createDataFrame([(1, "u1", "<p>a</p>"), (2, "u2", "<p>a</p>")],
+                                  "page_id long, url string, html string")
+    pages.write.parquet(f"{scratch}/pages.parquet")
+    write_archive(pages, f"{scratch}/archive")
+    expect = {r.page_id: hashlib.sha256(r.warc).hexdigest()
+              for r in read_archive(spark, f"{scratch}/archive").collect()}
+    found = archived_pages(spark, scratch).collect()
+    assert {r.page_id: r.warc_sha256 for r in found} == expect and len(expect) == 2
