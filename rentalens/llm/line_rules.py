@@ -116,7 +116,8 @@ def line_verdict(text: Column) -> Column:
     @F.arrow_udf(f"struct<{fields.replace(' ', ':').replace(',:', ',')}>")
     def verdicts(texts: pa.Array) -> pa.Array:
         return pa.array([judge(t.as_py())._asdict() for t in texts], VERDICT_TYPE)
-    return verdicts(F.coalesce(text, F.lit("")))
+    # A filter on the verdict would otherwise judge every text a second time.
+    return verdicts.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def cleaned(docs: DataFrame) -> DataFrame:
