@@ -294,7 +294,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = TRAININ
     for row in known.groupBy("toxic").count().collect():  # two rows
         share = F.when(F.col("toxic") == row["toxic"], per_class / row["count"]).otherwise(share)
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
-    return docs.where("text IS NOT NULL").join(drawn, "doc_id").select("text", "toxic")
+    # About two classes of per_class ids, so the texts stay where they are.
+    return docs.where("text IS NOT NULL").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
 
 
 def scored(docs: DataFrame, model: Model | None) -> DataFrame:
