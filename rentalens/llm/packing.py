@@ -34,8 +34,8 @@ WINDOW = 4096
 END_OF_DOCUMENT = 2
 #: Open windows a task holds before it empties them into each other (16 KB each).
 OPEN_WINDOWS = 1024
-#: Words whose ids a Python worker keeps.
-CACHE_WORDS = 250_000
+#: Words whose ids a Python worker keeps, about.
+CACHE_WORDS = 1_500_000
 MARK = "<|endoftext|>"
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()),
@@ -50,46 +50,59 @@ class WordIds:
     as a token run of its own. Those skip the tokenizer's normalising and splitting. The
     other unknown words of a text go to the whole tokenizer in one call, with a special
     token between them that shows where each word's ids end.
+
+    Known words are kept in two halves. When the newer half is full it becomes the older one,
+    and words move back from there as they occur, so frequent words are never forgotten.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.mark = self.tokenizer.token_to_id(MARK)
-        self.stop = {"": b""} | {c: self._ids(c).tobytes() for c in ",."}
+        self.stop = {c: self._ids(c.decode()).tobytes() for c in (b",", b".")} | {b"": b""}
         self.letter_of = str.maketrans(dict(zip(
             map(chr, range(256)), sorted(byte_letters(), key=byte_letters().get))))
         self.known: dict[bytes, bytes] = {}
-        self.letters: dict[str, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
-    def _letter_word(self, word: str) -> bytes:
-        ids = self.letters.get(word)
+    def _letter_word(self, word: bytes) -> bytes:
+        """Ids of a word of small letters."""
+        ids = self.known.get(word) or self.older.get(word)
         if ids is None:
-            tokens = self.tokenizer.model.tokenize(
-                word.encode().decode("latin-1").translate(self.letter_of))
-            ids = self.letters[word] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+            text = word.decode() if word.isascii() else word.decode("latin-1").translate(
+                self.letter_of)
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(text)])
+        self.known[word] = ids
         return ids
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self.known) + len(words) > CACHE_WORDS:
-            self.known, self.letters = {}, {}
+        if len(self.known) > CACHE_WORDS // 2:
+            self.known, self.older = {}, self.known
         rest = []
-        for w in words:
-            if w not in self.known:
-                word = w.decode()
-                stop = word[-1] if word[-1] in ",." else ""
-                core = word.removesuffix(stop)
-                if (low := core.lower()).isalpha() and "\u03a3" not in core and is_normalized(
-                        "NFC", core):  # capital sigma has two small forms
-                    self.known[w] = self._letter_word(low) + self.stop[stop]
-                elif "<|" in word:
-                    self.known[w] = self._ids(word).tobytes()
-                else:
-                    rest.append(w)
+        for w in [w for w in words if w not in self.known]:
+            if (ids := self.older.get(w)) is not None:
+                self.known[w] = ids
+                continue
+            stop = w[-1:] if w.endswith((b",", b".")) else b""
+            core = w.removesuffix(stop)
+            if not (core.isalpha() and core.islower()):  # more than plain small letters
+                word = core.decode()
+                low = word.lower()
+                if not low.isalpha() or "\u03a3" in word or not is_normalized("NFC", word):
+                    rest.append(w)  # capital sigma has two small forms
+                    continue
+                core = low.encode()
+            ids = self._letter_word(core)
+            if core != w:
+                self.known[w] = ids + self.stop[stop]
+        for w in [w for w in rest if b"<|" in w]:
+            rest.remove(w)
+            self.known[w] = self._ids(w.decode()).tobytes()
         if rest:
             ids = self._ids(MARK.join([w.decode() for w in rest]))
             ends = np.flatnonzero(ids == self.mark)
@@ -97,6 +110,12 @@ class WordIds:
                 self.known[w] = ids[a:b].tobytes()
 
     def encode(self, text: str) -> bytes:
+        # The vocabulary has small letters only. Capitals go first where that changes nothing else,
+        # so that a word is learned once.
+        if "<|" not in text and "\u03a3" not in text:
+            low = text.lower()
+            if text.isascii() or is_normalized("NFC", text) and is_normalized("NFC", low):
+                text = low
         words = text.encode().split()
         distinct = set(words)
         if not distinct <= self.known.keys():
@@ -242,10 +261,14 @@ def packed(docs: DataFrame, tokenizer: str, size: int = WINDOW,
               "offset long")
 
 
+def word_vocabulary(tokenizer_dir: str | None = None) -> str:
+    """Path of the vocabulary in ``tokenizer_dir``, by default the folder in ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of :func:`packed` with a checksum in place of their ids."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packed(docs, path).select(
+    return packed(docs, word_vocabulary(tokenizer_dir)).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
