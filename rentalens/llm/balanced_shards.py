@@ -3,7 +3,9 @@
 Documents are laid out in the order of their text's hash, and the order is cut into
 contiguous shards so that the largest shard is as small as it can be. The smallest feasible
 capacity is found by binary search: a capacity is feasible if filling shards greedily from
-the left needs no more than the shards there are.
+the left needs no more than the shards there are. A group over the capacity takes a shard of its
+own, so one very common text does not let the other shards grow as large as itself. The order
+starts at the largest group, which leaves the rest in one stretch that is cut evenly.
 
 The atoms that are never split are ranges of the hash, :data:`HASH_RANGES` at most, so a
 text and its copies always share a shard, and the search reads one bounded list whatever
@@ -47,11 +49,11 @@ def _half(a: Column, b: Column) -> Column:
 def smallest_capacity(groups: Column, total: Column, largest: Column, shards: int) -> Column:
     """Binary search for the least capacity at which ``groups`` fit into ``shards``.
 
-    An even share, or the largest group, is a lower bound. A share and a group more always
-    suffices, since greedy filling leaves less than a group free in each shard.
+    An even share and the largest group together always suffice, since greedy filling leaves less
+    than a group free in each shard.
     """
-    share = F.ceil(total / shards).cast("long")
-    start = F.struct(F.greatest(share, largest).alias("low"), (share + largest).alias("high"))
+    start = F.struct(F.lit(0).cast("long").alias("low"),
+                     (F.ceil(total / shards).cast("long") + largest).alias("high"))
 
     def halve(s: Column, _: Column) -> Column:
         mid = _half(s["low"], s["high"])
@@ -76,6 +78,10 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.shiftrightunsigned(F.xxhash64(text), 48).cast("int").alias("range"))
+    heaviest = rows.groupBy("range").agg(F.sum("size").alias("size")).orderBy(
+        F.desc("size"), "range").first()
+    rows = rows.withColumn("range", F.pmod(
+        F.col("range") - (heaviest["range"] if heaviest else 0), F.lit(HASH_RANGES)))
     # Stored once: the layout must not move between counting rows and numbering them.
     laid_out = (rows.repartitionByRange("range", "doc_id").sortWithinPartitions("range", "doc_id")
                 .withColumn("part", F.spark_partition_id())
