@@ -5,9 +5,9 @@ distinct payload once, under its SHA-256. ``records`` holds the exact WARC heade
 record and the address of its payload. A join of the two gives back the original records.
 
 Of records with equal payloads, the one with the largest id is a ``response`` that carries
-the payload, and the others are ``revisit`` records that refer to it. Reading recomputes the
-SHA-1 of each stored payload and compares it with the digest that the record's own header
-states, so a payload stored under a wrong address fails the job.
+the payload, and the others are ``revisit`` records that refer to it. Reading recomputes both
+digests of each stored payload: its SHA-256 must equal its address, and its SHA-1 the digest that the
+record's own header states. Otherwise the job fails.
 """
 
 from __future__ import annotations
@@ -32,7 +32,10 @@ def base32_sha1(data: Column) -> Column:
 
 
 def _header(kind: Column, date: str) -> Column:
-    """The WARC header of a record, up to and including its empty line."""
+    """The WARC header of a record, up to and including its empty line.
+
+    Line breaks in an address are escaped, so it cannot add header fields.
+    """
     uri = lambda c: F.concat(F.lit(f"<{RECORD_URI}"), F.coalesce(F.col(c).cast("string"), F.lit("")),
                              F.lit(">"))
     revisit = kind == "revisit"
@@ -40,7 +43,8 @@ def _header(kind: Column, date: str) -> Column:
     return F.concat(F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), line("WARC-Type", kind),
         line("WARC-Record-ID", uri("page_id")), line("WARC-Date", F.lit(date)),
-        line("WARC-Target-URI", F.col("url")),
+        line("WARC-Target-URI", F.replace(
+            F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         F.when(revisit, line("WARC-Refers-To", uri("response_id"))),
         F.when(revisit, line("WARC-Profile", F.lit(REVISIT_PROFILE))),
@@ -79,14 +83,16 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """
     stored = spark.read.parquet(f"{folder}/payloads").select(
         "address", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        base32_sha1(F.col("payload")).alias("payload_digest"))
+        base32_sha1(F.col("payload")).alias("payload_digest"),
+        (F.unhex(F.sha2("payload", 256)) == F.col("address")).alias("in_place"))
     field = lambda name, value: F.nullif(
         F.regexp_extract("header", rf"\r\n{name}: {value}\r\n", 1), F.lit(""))
     records = spark.read.parquet(f"{folder}/records").select(
         "page_id", "address", "header", field("WARC-Type", r"(\w+)").alias("record_type"),
         field("WARC-Refers-To", rf"<{RECORD_URI}(-?\d+)>").cast("long").alias("refers_to"),
         field("WARC-Payload-Digest", r"sha1:(\w+)").alias("stated"))
-    checked = F.when(F.col("stated") == F.col("payload_digest"), F.col("payload_digest")).otherwise(
+    checked = F.when(
+        F.col("in_place") & (F.col("stated") == F.col("payload_digest")), F.col("payload_digest")).otherwise(
         F.raise_error(F.concat(F.lit("payload does not match the digest of record "),
                                F.col("page_id").cast("string"))))
     block = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
