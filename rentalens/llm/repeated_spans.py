@@ -6,8 +6,8 @@ outweigh it many times. So only some are sorted:
 
 1. Every window of ``length`` bytes names one suffix inside it by content alone (the smallest
    hash near its start), so equal windows name equal suffixes. One suffix stands for the
-   windows around it, about an eighth of ``length``, and carries two tokens: its leading bytes, which all of those
-   windows contain, and the whole span they cover.
+   windows around it, about an eighth of ``length``, and carries two tokens: its leading bytes,
+   which all of those windows contain, and the whole span they cover.
 2. Sampled splitters range-partition the suffixes by their tokens, and each bucket is sorted
    by multikey quicksort. Neighbours with equal spans settle all their windows at once. A
    suffix whose leading bytes are unique has no repeated window.
@@ -213,12 +213,13 @@ def _cut(text: Column, spans: Column, length: int) -> Column:
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with a struct column ``cut``: the bytes that stay, and the removed runs.
 
-    ``cut.kept`` is the text in UTF-8 without the runs from ``cut.starts`` to ``cut.ends``.
+    The struct replaces a column of that name. ``cut.kept`` is the text in UTF-8 without the runs from ``cut.starts`` to ``cut.ends``.
     Every occurrence of a repeated passage goes, the first included. A null text counts as
     empty, and texts under ``length`` bytes stay whole. A row that repeats an id and its text is a
     copy of it, so both go. ``doc_id`` may be null but must not stand for two texts.
     """
     spark = docs.sparkSession
+    docs = docs.drop("cut")
     text = F.coalesce("text", F.lit(""))
     keyed = docs.withColumn("__key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)))
     texts = keyed.select(F.col("__key").alias("key"), text.alias("text")).where(
@@ -248,17 +249,18 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with repeated passages of ``length`` bytes or more cut from ``text``.
 
-    The columns stay the same. A character of which a cut leaves only some bytes goes too. ``n_chars``, if there is such
-    a column, follows the new text.
+    The columns stay the same. A character of which a cut leaves only some bytes goes too.
+    ``n_chars``, if there is such a column, follows the new text.
     """
     @F.arrow_udf("string")
     def whole_characters(kept: pa.Array) -> pa.Array:
         return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
 
-    cut = without_repeats(docs, length).withColumn("text", whole_characters(F.col("cut.kept")))
+    own = "__own_cut"  # a column of that name may belong to the documents
+    cut = without_repeats(docs.withColumnRenamed("cut", own), length).withColumn("text", whole_characters(F.col("cut.kept")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    return cut.drop("cut").withColumnRenamed(own, "cut").select(*docs.columns)
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -180,14 +180,15 @@ def links(nodes: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
 
 def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
                    ) -> DataFrame:
-    """``doc_id, fp, component_id`` for every row of ``docs``.
+    """``doc_id, fp, component_id`` for every row of ``docs``, and ``text_hash``, the text's XXH64.
 
     Documents are linked if their fingerprints differ in at most ``distance`` bits, and
     ``component_id`` is the smallest ``doc_id`` that chains of links reach. Null texts count
     as empty, and texts without words are linked with each other. Repeated rows are kept,
     and other columns ignored.
     """
-    prints = docs.select("doc_id", fingerprint(F.col("text"), words).alias("fp")).checkpoint()
+    prints = docs.select("doc_id", fingerprint(F.col("text"), words).alias("fp"),
+                         F.xxhash64("text").alias("text_hash")).checkpoint()
     nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
     found = connected_components(links(nodes, distance)).withColumnRenamed("node", "fp")
     labelled = nodes.join(found, "fp", "left").withColumn(
@@ -199,11 +200,13 @@ def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of every group that :func:`simhash_groups` finds.
 
-    Rows without an id cannot be told apart and are all kept.
+    Rows without an id cannot be told apart and are all kept. An id that stands for several texts
+    loses only those that have a near copy elsewhere.
     """
     copies = simhash_groups(docs).where("doc_id != component_id").select(
-        F.col("doc_id").alias("__id")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("__id"), "left_anti")
+        F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct()
+    return docs.join(copies, (F.col("doc_id") == F.col("__id"))
+                     & (F.xxhash64("text") == F.col("__hash")), "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,12 +13,13 @@ from itertools import groupby
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rentalens.llm.balanced_shards import balanced_shards
 from rentalens.llm.exact_copies import exact_copies, without_exact_copies
 from rentalens.llm.line_rules import cleaned
-from rentalens.llm.packing import packed_pieces
+from rentalens.llm.packing import packed_pieces, word_vocabulary
 from rentalens.llm.repeated_spans import without_repeated_passages, without_repeats
 from rentalens.llm.simhash_groups import simhash, simhash_groups, without_near_copies
 from rentalens.llm.toxicity import scored
@@ -197,3 +198,57 @@ def test_archived_pages_rebuild_whole_records(spark, scratch):
               for r in read_archive(spark, f"{scratch}/archive").collect()}
     found = archived_pages(spark, scratch).collect()
     assert {r.page_id: r.warc_sha256 for r in found} == expect and len(expect) == 2
+
+
+def test_other_shards_stay_even_beside_a_common_text(spark):
+    """One text and its copies hold a third of all bytes."""
+    rng = random.Random(5)
+    rows = [(k, "".join(rng.choices("abcd ", k=90))) for k in range(4000)]
+    rows += [(k, "x" * 99) for k in range(4000, 6000)]
+    found = balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"))
+    sizes = sorted(r.n for r in found.groupBy("shard").agg(F.sum("size").alias("n")).collect())
+    assert len(sizes) == 16 and sizes[-1] < 1.05 * 200_000 + 91 * 2
+    assert sizes[-2] < 1.2 * sizes[0]
+
+
+def test_address_with_line_breaks_adds_no_header_field(spark, scratch):
+    url = "http://a.example/\r\nWARC-Refers-To: <urn:page:7>\r\nx"
+    write_archive(spark.createDataFrame([(1, url, "<p>")], "page_id long, url string, html string"),
+                  f"{scratch}/archive")
+    row = read_archive(spark, f"{scratch}/archive").first()
+    assert row.refers_to is None and row.record_type == "response"
+    assert "http://a.example/%0D%0AWARC-Refers-To" in row.header
+
+
+def test_id_of_two_texts_keeps_the_one_without_a_near_copy(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    common, single = (" ".join(word() for _ in range(80)) for _ in range(2))
+    docs = spark.createDataFrame([(1, common), (2, common), (2, single)], "doc_id long, text string")
+    assert sorted(r.text for r in without_near_copies(docs).collect()) == sorted([common, single])
+
+
+def test_passages_go_from_rows_with_a_column_named_cut(spark):
+    rng = random.Random(7)
+    shared = " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(90))
+    docs = spark.createDataFrame([(1, f"one {shared}", 5), (2, f"two {shared}", 6)],
+                                 "doc_id long, text string, cut int")
+    rows = without_repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r.text.strip(), r.cut) for r in rows) == [(1, "one", 5), (2, "two", 6)]
+
+
+def test_packed_ids_decode_to_the_texts(spark):
+    """The pipeline's last stage returns what a model trains on."""
+    texts = {1: "a small text, in two lines.\nHere is the second.", 2: "another one " * 5000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    pieces = corpus_pipeline.pack(spark, docs, "").orderBy("doc_id", "start").collect()
+    tokenizer = Tokenizer.from_file(word_vocabulary())
+    for doc_id, text in texts.items():
+        ids = np.frombuffer(b"".join(p.ids for p in pieces if p.doc_id == doc_id), "<u4")
+        assert ids[-1] == 2
+        assert tokenizer.decode(ids[:-1].tolist()).split() == tokenizer.decode(
+            tokenizer.encode(text, add_special_tokens=False).ids).split()
+    placed = Counter()
+    for p in pieces:
+        placed[p.sequence_id] += len(p.ids) // 4
+    assert max(placed.values()) == 4096

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
+from itertools import combinations
 from unicodedata import normalize
 
 import numpy as np
@@ -16,7 +18,7 @@ from rentalens.llm.packing import Packer, WordIds
 from rentalens.llm.repeated_spans import multikey_order
 from rentalens.llm.simhash_groups import allocate, plan_partitions, simhash
 from rentalens.llm.token_counts import CountedText
-from rentalens.llm.toxicity import train, word_scores
+from rentalens.llm.toxicity import DECAY, SPAN, features, train, word_scores
 
 # Made-up characters that tokenizers treat in different ways.
 ALPHABET = " \n\t'sdabéAÉ1２̸́ͅ😀>\x1c\x85\xa0.,!?xyz中ǅ²ΣİKªﬀß"
@@ -189,3 +191,23 @@ def test_toxicity_of_insults_made_of_common_pieces():
     score = word_scores(train([text(b) for b in toxic], toxic, landmarks=64)).score
     assert sum(score(text(True)) >= 0.7 for _ in range(50)) >= 48
     assert sum(score(text(False)) >= 0.7 for _ in range(50)) <= 1
+
+
+def test_string_kernel_equals_brute_force():
+    """Every subsequence of three characters, one by one, in words with gaps and accents."""
+    words = ["idiot", "id.iot", "Été", "a", "i-d-i-o-t", "xxxxxxxxxxxxxxxxxxxxxxxx"]
+    letter = lambda c: normalize("NFD", c.lower())[0] if c.isalpha() else ""
+
+    def vector(word):
+        found = Counter()
+        chars = ["^", *map(letter, word), "^"]
+        for i, j, k in combinations(range(len(chars)), 3):
+            if k - i <= SPAN and chars[i] and chars[j] and chars[k]:
+                found[chars[i], chars[j], chars[k]] += DECAY ** (k - i - 2)
+        return found
+
+    kernel = features(words) @ features(words).T
+    plain = [[sum(n * b[t] for t, n in a.items()) for b in map(vector, words)]
+             for a in map(vector, words)]
+    norm = np.array([kernel[k, k] / plain[k][k] if plain[k][k] else 0 for k in range(len(words))])
+    assert np.allclose(kernel, plain * np.sqrt(np.outer(norm, norm)), rtol=1e-4, atol=1e-6)
