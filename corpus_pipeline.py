@@ -37,8 +37,8 @@ def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all documents in training sequences."""
-    return packing.packed_pieces(docs)
+    """Place the tokens of all documents in training sequences; every piece carries its ids."""
+    return packing.packed(docs, packing.word_vocabulary())
 
 
 STAGES = [
