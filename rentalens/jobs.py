@@ -14,8 +14,8 @@ from rentalens.operators.quality import check_column_set as _check_column_set
 from rentalens.operators.quality import check_not_null as _check_not_null
 from rentalens.operators.quality import check_unique as _check_unique
 from rentalens.operators.upsert import SnapshotTable
-from rentalens.plans import accuracy, catalogue, film_ranking, learned, lifecycle, mart
-from rentalens.plans import preferences, recommend, similarity, store_value
+from rentalens.plans import accuracy, catalogue, companions, film_ranking, learned, lifecycle, mart
+from rentalens.plans import preferences, recommend, revenue, similarity, store_value
 from rentalens.session import run_dir, shared_dir
 from rentalens.sources import SCHEMAS, SOURCE_TABLES, Sources, table_path
 from rentalens.sources.ingest import source_ingest as _source_ingest
@@ -78,6 +78,16 @@ def store_monthly_value_approx(spark: SparkSession, source_dir: str) -> DataFram
     return store_value.store_monthly_value_approx(_src(spark, source_dir))
 
 
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of each first-rental month who rent again later, and what they bring in."""
+    return revenue.cohort_retention(_src(spark, source_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments per month that reports count, and those that drop out, by reason."""
+    return revenue.revenue_reconciliation(_src(spark, source_dir))
+
+
 # Lifecycle
 
 def customer_activity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -203,6 +213,11 @@ def top_ten_overall_films(spark: SparkSession, source_dir: str) -> DataFrame:
     return film_ranking.top_ten_overall_films(film_ranking.film_rankings(_src(spark, source_dir)))
 
 
+def films_rented_by_same_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each film, the ten films that share most of its customers."""
+    return companions.films_rented_by_same_customers(_src(spark, source_dir))
+
+
 # Recommendations
 
 def _inputs(spark: SparkSession, source_dir: str) -> recommend.RecommenderInputs:

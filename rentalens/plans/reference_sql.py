@@ -443,3 +443,55 @@ SOURCE_INGEST_SQL = "\nunion all\n".join(_ingest_row(t) for t in SOURCE_TABLES)
 RECOMMENDATION_MART_SQL = FILM_RECOMMENDATIONS_SQL
 TOP_FILMS_BY_CATEGORY_STREAM_SQL = TOP_FILMS_BY_CATEGORY_SQL
 STORE_MONTHLY_VALUE_STREAM_SQL = STORE_MONTHLY_VALUE_SQL
+
+FILMS_RENTED_BY_SAME_CUSTOMERS_SQL = f"""
+with rented as (
+  select distinct r.customer_id, i.film_id
+  from {_R} r join renter c on r.customer_id = c.customer_id
+  join inventory i on r.inventory_id = i.inventory_id join film f on i.film_id = f.film_id
+),
+sizes as (select film_id, count(*) as n from rented group by 1),
+pairs as (
+  select a.film_id, b.film_id as matched_film_id, count(*) as shared_customers
+  from rented a join rented b on a.customer_id = b.customer_id and a.film_id != b.film_id
+  group by 1, 2
+),
+scored as (
+  select p.*, p.shared_customers::double / (x.n + y.n - p.shared_customers) as overlap
+  from pairs p join sizes x on p.film_id = x.film_id join sizes y on p.matched_film_id = y.film_id
+),
+ranked as (
+  select *, row_number() over (partition by film_id
+    order by overlap desc, shared_customers desc, matched_film_id) as position
+  from scored
+)
+select film_id, position, matched_film_id, shared_customers, overlap from ranked where position <= 10
+"""
+
+COHORT_RETENTION_SQL = f"""
+with r as (
+  select rental_id, customer_id, date_trunc('month', rental_date) as month
+  from {_R} where customer_id in (select customer_id from renter)
+),
+c as (select customer_id, min(month) as cohort_month from r group by 1),
+paid as (select rental_id, sum(amount) as amount from {_P} group by 1),
+sizes as (select cohort_month, count(*) as n from c group by 1)
+select cast(c.cohort_month as timestamp) as cohort_month,
+       datediff('month', c.cohort_month, r.month) as months_since,
+       any_value(s.n) as cohort_customers, count(distinct r.customer_id) as active_customers,
+       cast(sum(p.amount) as decimal(15,2)) as revenue
+from r join c on r.customer_id = c.customer_id join sizes s on s.cohort_month = c.cohort_month
+left join paid p on p.rental_id = r.rental_id
+group by 1, 2
+"""
+
+REVENUE_RECONCILIATION_SQL = f"""
+select cast(date_trunc('month', p.payment_date) as timestamp) as payment_month,
+       case when p.rental_id is null then 'no_rental' when r.rental_id is null then 'unknown_rental'
+            when r.customer_id not in (select customer_id from renter) then 'unknown_customer'
+            when r.inventory_id not in (select inventory_id from inventory) then 'unknown_copy'
+            else 'counted' end as outcome,
+       count(*) as payments, cast(sum(p.amount) as decimal(15,2)) as amount
+from {_P} p left join {_R} r on p.rental_id = r.rental_id
+group by 1, 2
+"""

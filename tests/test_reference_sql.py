@@ -36,6 +36,9 @@ PAIRS = {
     "film_metric_ranks": sql.FILM_METRIC_RANKS_SQL,
     "film_rankings": sql.FILM_RANKINGS_SQL,
     "top_ten_overall_films": sql.TOP_TEN_OVERALL_FILMS_SQL,
+    "films_rented_by_same_customers": sql.FILMS_RENTED_BY_SAME_CUSTOMERS_SQL,
+    "cohort_retention": sql.COHORT_RETENTION_SQL,
+    "revenue_reconciliation": sql.REVENUE_RECONCILIATION_SQL,
     "keyword_candidates": sql.KEYWORD_CANDIDATES_SQL,
     "recommendation_candidates": sql.RECOMMENDATION_CANDIDATES_SQL,
     "recommendation_scores": sql.RECOMMENDATION_SCORES_SQL,
@@ -55,7 +58,8 @@ PAIRS = {
 ODD = ("top_films_by_category", "store_monthly_value", "store_monthly_value_trimmed",
        "customer_lifecycle", "customer_lifecycle_tiered", "similar_films", "film_rankings",
        "film_recommendations", "film_recommendations_distinct_films", "source_ingest",
-       "check_not_null", "check_unique", "customer_taste_profile", "late_rental_audit")
+       "check_not_null", "check_unique", "customer_taste_profile", "late_rental_audit",
+       "films_rented_by_same_customers", "cohort_retention", "revenue_reconciliation")
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
