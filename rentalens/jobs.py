@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentalens.operators.buckets import BucketTable
 from rentalens.operators.quality import check_column_set as _check_column_set
 from rentalens.operators.quality import check_not_null as _check_not_null
 from rentalens.operators.quality import check_unique as _check_unique
@@ -308,12 +309,24 @@ def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Streaming refreshes, each run in its own folder under the shared checkpoint folder
 
+def _feeds(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (streams.rental_stream(spark, table_path(source_dir, "rental")),
+            streams.payment_stream(spark, table_path(source_dir, "payment")))
+
+
+def rental_payments_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume rentals and payments as streams into a table of what was paid; return it."""
+    root = run_dir(spark, "rental_payments_stream")
+    table = BucketTable(spark, f"{root}/table", "rental_id")
+    streams.rental_payments_stream(*_feeds(spark, source_dir), table, f"{root}/checkpoint")
+    return table.read()
+
+
 def lifecycle_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Consume the rental file as a stream into a lifecycle table; return the table."""
+    """Consume rentals and payments as streams into a lifecycle table; return the table."""
     root = run_dir(spark, "lifecycle_stream")
-    table = SnapshotTable(spark, f"{root}/table")
-    streams.lifecycle_stream(lambda: _src(spark, source_dir),
-                             streams.rental_stream(spark, table_path(source_dir, "rental")),
+    table = BucketTable(spark, f"{root}/table", "customer_id")
+    streams.lifecycle_stream(lambda: _src(spark, source_dir), *_feeds(spark, source_dir),
                              f"{root}/landing", table, f"{root}/checkpoint")
     return table.read()
 
@@ -329,11 +342,10 @@ def top_films_by_category_stream(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def store_monthly_value_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Consume the rental file as a stream into the store value report; return it."""
+    """Consume rentals and payments as streams into the store value report; return it."""
     root = run_dir(spark, "store_value_stream")
     table = SnapshotTable(spark, f"{root}/table")
-    streams.store_value_stream(lambda: _src(spark, source_dir),
-                               streams.rental_stream(spark, table_path(source_dir, "rental")),
+    streams.store_value_stream(lambda: _src(spark, source_dir), *_feeds(spark, source_dir),
                                f"{root}/landing", table, f"{root}/checkpoint")
     out = table.read()
     return out.orderBy("store_id", "rental_month")

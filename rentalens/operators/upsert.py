@@ -16,6 +16,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentalens.operators.buckets import BucketTable
+
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
@@ -86,3 +88,17 @@ class SnapshotTable:
         path = self.path_of(max(taken, default=0) + 1)
         df.write.mode("errorifexists").parquet(path)
         return path
+
+
+def upsert(table: BucketTable | SnapshotTable, delta: DataFrame, key: str) -> None:
+    """Put ``delta`` in place of the rows of ``table`` with the same keys.
+
+    A bucket table rewrites the buckets of these keys, a snapshot table everything.
+    """
+    if isinstance(table, BucketTable):
+        if table.key != key:
+            raise ValueError(f"the table is split by {table.key}, not by {key}")
+        table.upsert(delta)
+    else:
+        current = table.read()
+        table.commit(delta if current is None else upsert_by_key(current, delta.checkpoint(), key))

@@ -16,7 +16,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentalens.operators.upsert import SnapshotTable, upsert_by_key
+from rentalens.operators.buckets import BucketTable
+from rentalens.operators.upsert import SnapshotTable, upsert
 from rentalens.plans.lifecycle import LIFECYCLE_COLUMNS, lifecycle_rows, with_tiers
 from rentalens.sources import Sources
 
@@ -64,7 +65,7 @@ def renting_customers(src: Sources) -> DataFrame:
                                            "customer_id", "left_semi")
 
 
-def lifecycle_incremental(src: Sources, table: SnapshotTable,
+def lifecycle_incremental(src: Sources, table: BucketTable | SnapshotTable,
                           lookback: _dt.timedelta | None = None) -> DataFrame:
     """Create or refresh the stored lifecycle table and return its current rows.
 
@@ -78,12 +79,11 @@ def lifecycle_incremental(src: Sources, table: SnapshotTable,
     changed = changed_customers(src.raw("rental"), current, lookback)
     if changed.isEmpty():
         return current
-    delta = lifecycle_delta(src, changed).checkpoint()  # the upsert reads it twice
-    table.commit(upsert_by_key(current, delta, "customer_id").select(*LIFECYCLE_COLUMNS))
+    upsert(table, lifecycle_delta(src, changed).select(*LIFECYCLE_COLUMNS), "customer_id")
     return table.read()
 
 
-def lifecycle_tiers(table: SnapshotTable) -> DataFrame:
+def lifecycle_tiers(table: BucketTable | SnapshotTable) -> DataFrame:
     """The stored table's rows with tiers from the whole merged table."""
     current = table.read()
     if current is None:

@@ -495,3 +495,10 @@ select cast(date_trunc('month', p.payment_date) as timestamp) as payment_month,
 from {_P} p left join {_R} r on p.rental_id = r.rental_id
 group by 1, 2
 """
+
+RENTAL_PAYMENTS_STREAM_SQL = f"""
+select r.rental_id, r.customer_id, count(p.payment_id) as payments,
+       cast(sum(p.amount) as decimal(15,2)) as amount_paid, max(p.payment_date) as last_payment_date
+from {_R} r left join {_P} p on r.rental_id = p.rental_id
+group by 1, 2
+"""

@@ -92,13 +92,18 @@ def store_monthly_value(src: Sources, start=VALUE_START, end=VALUE_END,
     ``"inliers"`` removes them. Rows are ordered by store and month.
     Columns: ``store_id, rental_month, average_amount``.
     """
-    if keep not in ("outliers", "inliers"):
-        raise ValueError("keep must be 'outliers' or 'inliers'")
     # Customer-months feed both the cuts and the averages; store them once.
     monthly = monthly_customer_value(src, start, end).checkpoint()
+    return store_value_report(monthly, src.renters("customer_id", "store_id"), keep)
+
+
+def store_value_report(monthly: DataFrame, renters: DataFrame, keep: str = "outliers") -> DataFrame:
+    """:func:`store_monthly_value` from revenue per customer and month, which is read twice."""
+    if keep not in ("outliers", "inliers"):
+        raise ValueError("keep must be 'outliers' or 'inliers'")
     band = customer_value_band(monthly)
     chosen = band.where(F.col("is_inlier") == F.lit(keep == "inliers")).select("customer_id")
-    return store_average(monthly, chosen, src.renters("customer_id", "store_id"))
+    return store_average(monthly, chosen, renters)
 
 
 def store_monthly_value_approx(src: Sources, start=VALUE_START, end=VALUE_END) -> DataFrame:

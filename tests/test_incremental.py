@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
-from fixture import RENTALS, fixture_sources
+from fixture import PAYMENTS, RENTALS, fixture_sources
+from pyspark.sql import functions as F
 
+from rentalens.operators import buckets
+from rentalens.operators.buckets import BucketTable
 from rentalens.operators.upsert import SnapshotTable, upsert_by_key
 from rentalens.plans import incremental as inc
 from rentalens.plans.lifecycle import lifecycle_rows
@@ -15,6 +19,8 @@ from rentalens.plans.catalogue import top_films_by_category
 from rentalens.plans.store_value import store_monthly_value
 from rentalens.streaming import (
     lifecycle_stream,
+    payment_stream,
+    rental_payments_stream,
     rental_stream,
     store_value_stream,
     top_films_stream,
@@ -73,9 +79,11 @@ def test_stream_catches_late_rows_and_resumes(spark, scratch):
     rentals.where("rental_id <= 3").write.mode("append").parquet(folder)
     table = SnapshotTable(spark, f"{scratch}/t")
     ckpt, landing = f"{scratch}/ckpt", f"{scratch}/landing"
+    src.raw("payment").write.parquet(f"{scratch}/payments")
 
     def run():
-        lifecycle_stream(lambda: src, rental_stream(spark, folder), landing, table, ckpt)
+        lifecycle_stream(lambda: src, rental_stream(spark, folder),
+                         payment_stream(spark, f"{scratch}/payments"), landing, table, ckpt)
 
     run()
     assert sorted(_by_customer(table.read())) == [1]
@@ -110,8 +118,9 @@ def test_streams_pick_up_payments_that_come_later(spark, scratch):
 
     def run():
         arriving = lambda: rental_stream(spark, f"{folder}/rental.parquet")
-        lifecycle_stream(tables, arriving(), f"{scratch}/l_in", lifecycle, f"{scratch}/l_at")
-        store_value_stream(tables, arriving(), f"{scratch}/v_in", value, f"{scratch}/v_at")
+        paid = lambda: payment_stream(spark, f"{folder}/payment.parquet")
+        lifecycle_stream(tables, arriving(), paid(), f"{scratch}/l_in", lifecycle, f"{scratch}/l_at")
+        store_value_stream(tables, arriving(), paid(), f"{scratch}/v_in", value, f"{scratch}/v_at")
         top_films_stream(tables, arriving(), top, f"{scratch}/t_at")
 
     def check():
@@ -137,3 +146,58 @@ def test_refresh_reads_only_payments_of_changed_customers(spark):
     changed = spark.createDataFrame([(2,)], "customer_id long")
     delta = inc.lifecycle_delta(src, changed)
     assert _by_customer(delta) == {2: _by_customer(lifecycle_rows(src))[2]}
+
+
+def test_payments_count_however_early_or_late_they_come(spark, scratch):
+    """Payments before and long after their rentals, copies of rows, and restarts in between."""
+    src = fixture_sources(spark)
+    rental, payment = src.raw("rental"), src.raw("payment")
+    table = BucketTable(spark, f"{scratch}/t", "rental_id", buckets=4)
+
+    def arrive(name, rows):
+        rows.write.mode("append").parquet(f"{scratch}/{name}")
+
+    def run():
+        rental_payments_stream(rental_stream(spark, f"{scratch}/rental"),
+                               payment_stream(spark, f"{scratch}/payment"), table, f"{scratch}/at")
+        return {r.rental_id: (r.customer_id, r.payments, r.amount_paid) for r in table.read().collect()}
+
+    arrive("rental", rental.where("rental_id = 1"))
+    arrive("payment", payment.where("rental_id = 2"))  # its rental comes later
+    assert run() == {1: (1, 0, None)}
+    arrive("payment", payment.where("rental_id = 1"))
+    arrive("payment", payment.where("rental_id = 2"))  # copies
+    assert run() == {1: (1, 1, Decimal("2.00"))}
+    arrive("rental", rental)
+    arrive("payment", payment.withColumn("rental_id", F.lit(None).cast("long")))
+    assert run()[2] == (1, 1, Decimal("3.00"))
+    arrive("payment", payment.where("rental_id > 2"))
+    everything = {r: (c, 0, None) for r, _, _, c in RENTALS}
+    for r, _, amount in PAYMENTS:
+        c, n, paid = everything[r]
+        everything[r] = (c, n + 1, (paid or 0) + Decimal(amount))
+    assert run() == run() == everything
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    table = BucketTable(spark, f"{scratch}/t", "id", buckets=16, keep=2)
+    table.commit(spark.range(500).selectExpr("id", "0 AS n"))
+    before = table.layout()
+    for n in (1, 2, 3):
+        table.upsert(spark.createDataFrame([(3, n), (900, n)], "id long, n int"))
+    after = table.layout()
+    assert 1 <= sum(before[b] != after[b] for b in before) <= 2
+    rows = {r.id: r.n for r in table.read().collect()}
+    assert rows == {k: 0 for k in range(500)} | {3: 3, 900: 3}
+    assert len(table.versions()) == 2 and len(table.read(table.versions()[0]).collect()) == 501
+    found = table.matching(spark.createDataFrame([(3,), (77,), (1000,)], "id long"))
+    assert sorted(map(tuple, found.collect())) == [(3, 3), (77, 0)]
+
+
+def test_appended_buckets_are_put_together(spark, scratch, monkeypatch):
+    monkeypatch.setattr(buckets, "MAX_FOLDERS", 3)
+    table = BucketTable(spark, f"{scratch}/t", "id", buckets=1)
+    for n in range(5):
+        table.append(spark.createDataFrame([(1, n)], "id long, n int"))
+        assert sorted(r.n for r in table.read().collect()) == list(range(n + 1))
+    assert len(table.layout()[0]) <= 3

@@ -50,6 +50,7 @@ PAIRS = {
     "check_not_null": sql.CHECK_NOT_NULL_SQL,
     "check_unique": sql.CHECK_UNIQUE_SQL,
     "source_ingest": sql.SOURCE_INGEST_SQL,
+    "rental_payments_stream": sql.RENTAL_PAYMENTS_STREAM_SQL,
     "lifecycle_stream": sql.LIFECYCLE_STREAM_SQL,
     "top_films_by_category_stream": sql.TOP_FILMS_BY_CATEGORY_STREAM_SQL,
     "store_monthly_value_stream": sql.STORE_MONTHLY_VALUE_STREAM_SQL,
