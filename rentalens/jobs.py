@@ -15,8 +15,22 @@ from rentalens.operators.quality import check_column_set as _check_column_set
 from rentalens.operators.quality import check_not_null as _check_not_null
 from rentalens.operators.quality import check_unique as _check_unique
 from rentalens.operators.upsert import SnapshotTable
-from rentalens.plans import accuracy, catalogue, companions, film_ranking, learned, lifecycle, mart
-from rentalens.plans import preferences, recommend, revenue, similarity, store_value
+from rentalens.plans import (
+    accounts,
+    accuracy,
+    catalogue,
+    companions,
+    film_ranking,
+    learned,
+    lifecycle,
+    mart,
+    preferences,
+    recommend,
+    revenue,
+    similarity,
+    stockouts,
+    store_value,
+)
 from rentalens.session import run_dir, shared_dir
 from rentalens.sources import SCHEMAS, SOURCE_TABLES, Sources, table_path
 from rentalens.sources.ingest import source_ingest as _source_ingest
@@ -89,6 +103,22 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.revenue_reconciliation(_src(spark, source_dir))
 
 
+def revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals, customers and revenue by shop, category and month, with subtotals; stored."""
+    return _stored(spark, "revenue_summary", revenue.revenue_summary(_src(spark, source_dir)))
+
+
+def film_stockouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often and how long each film was out of copies in each shop."""
+    return stockouts.film_stockouts(_src(spark, source_dir))
+
+
+def merge_duplicate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the customer tables with one account per person; one summary row per account."""
+    return accounts.merge_duplicate_accounts(_src(spark, source_dir),
+                                             f"{shared_dir(spark)}/rentalens/merged_accounts")
+
+
 # Lifecycle
 
 def customer_activity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -303,8 +333,7 @@ def check_column_set(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean and quarantine the ten tables; one summary row per table."""
     require_columns(spark, source_dir)
-    base = f"{shared_dir(spark)}/rentalens/ingest"
-    return _source_ingest(_src(spark, source_dir), f"{base}/clean", f"{base}/quarantine")
+    return _source_ingest(_src(spark, source_dir), f"{shared_dir(spark)}/rentalens/ingest")
 
 
 # Streaming refreshes, each run in its own folder under the shared checkpoint folder

@@ -502,3 +502,65 @@ select r.rental_id, r.customer_id, count(p.payment_id) as payments,
 from {_R} r left join {_P} p on r.rental_id = p.rental_id
 group by 1, 2
 """
+
+REVENUE_SUMMARY_SQL = f"""
+with r as (
+  select r.rental_id, r.customer_id, c.store_id, i.film_id,
+         cast(date_trunc('month', r.rental_date) as timestamp) as rental_month,
+         (select sum(amount) from {_P} p where p.rental_id = r.rental_id) as amount
+  from {_R} r join renter c on r.customer_id = c.customer_id
+  left join inventory i on r.inventory_id = i.inventory_id
+),
+x as (
+  select r.*, null as category_id from r
+  union all select r.*, fc.category_id from r join {_FC} fc on r.film_id = fc.film_id
+)
+select store_id, category_id, rental_month, count(*) as rentals,
+       count(distinct customer_id) as customers, cast(sum(amount) as decimal(15,2)) as revenue
+from x group by grouping sets ((store_id, category_id, rental_month), (category_id, rental_month),
+                               (store_id, category_id), (category_id))
+"""
+
+MERGE_DUPLICATE_ACCOUNTS_SQL = f"""
+with k as (
+  select customer_id, lower(trim(first_name, ' ')) as a, lower(trim(last_name, ' ')) as b,
+         coalesce(nullif(lower(trim(email, ' ')), ''), customer_id::varchar) as e
+  from renter
+)
+select k.customer_id, min(customer_id) over w as kept_customer_id, count(*) over w as accounts,
+       (select count(*) from {_R} r where r.customer_id = k.customer_id) as rentals
+from k window w as (partition by a, b, e)
+"""
+
+# Every event of a film in a shop, and how many copies are out from it until the next one.
+FILM_STOCKOUTS_SQL = f"""
+with fin as (select max(rental_date) as t from rental),
+x as (select distinct inventory_id, rental_date, return_date from {_R} r),
+r as (
+  select x.inventory_id, x.rental_date as a,
+         least(coalesce(any_value(x.return_date), min(n.rental_date), any_value(fin.t)),
+               any_value(fin.t)) as b
+  from x cross join fin left join x n on n.inventory_id = x.inventory_id
+       and n.rental_date > x.rental_date
+  group by x.inventory_id, x.rental_date, x.return_date
+),
+e as (select distinct i.store_id, i.film_id, unnest([r.a, r.b]) as t
+      from r join inventory i using (inventory_id) where r.b > r.a),
+levels as (
+  select e.store_id, e.film_id, e.t, count(distinct r.inventory_id) as n
+  from e join inventory i on i.store_id = e.store_id and i.film_id = e.film_id
+  left join r on r.inventory_id = i.inventory_id and r.a <= e.t and r.b > e.t
+  group by 1, 2, 3
+),
+own as (select store_id, film_id, count(*) as copies from inventory group by 1, 2),
+s as (
+  select own.*, n, t, lead(t) over w as until, lag(n) over w as before
+  from own left join levels using (store_id, film_id)
+  window w as (partition by store_id, film_id order by t)
+)
+select store_id, film_id, any_value(copies) as copies, coalesce(max(n), 0) as most_out,
+       count(*) filter (n = copies and before is distinct from copies) as times_sold_out,
+       coalesce(sum(epoch_us(until) - epoch_us(t)) filter (n = copies), 0) / 86400000000.0
+         as days_sold_out
+from s group by 1, 2
+"""

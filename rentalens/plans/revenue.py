@@ -67,3 +67,36 @@ def revenue_reconciliation(src: Sources) -> DataFrame:
         "payment_month", outcome.alias("outcome"), "payments", "amount")
     return linked.unionByName(unlinked).groupBy("payment_month", "outcome").agg(
         F.sum("payments").alias("payments"), F.sum("amount").cast("decimal(15,2)").alias("amount"))
+
+
+def revenue_summary(src: Sources) -> DataFrame:
+    """Rentals, customers and revenue by shop, category and month, with every subtotal.
+
+    NULL in a key column stands for all. A film in two categories counts in both, but once where the
+    category is NULL. A customer belongs to one shop, so shops add up; months don't, because the same
+    customer may rent in several, so customers are counted once more over all months.
+    Columns: ``store_id, category_id, rental_month, rentals, customers, revenue``.
+    """
+    paid = src.payments("payment_id", "rental_id", "amount", where=F.col("rental_id").isNotNull()
+                        ).groupBy("rental_id").agg(F.sum("amount").alias("revenue"))
+    sums = [F.sum("rentals").alias("rentals"), F.sum("revenue").alias("revenue")]
+    keys = ["customer_id", "category_id", "rental_month"]
+    per_film = (src.rentals("rental_id", "customer_id", "inventory_id", "rental_date")
+                .join(src.inventory("inventory_id", "film_id"), "inventory_id", "left")
+                .join(paid, "rental_id", "left")
+                .groupBy("customer_id", "film_id", month_start("rental_date").alias("rental_month"))
+                .agg(F.count(F.lit(1)).alias("rentals"), F.sum("revenue").alias("revenue"))
+                .checkpoint())
+    of_category = per_film.join(src.film_categories(), "film_id").groupBy(*keys).agg(*sums)
+    of_all = per_film.withColumn("category_id", F.lit(None).cast("int")).groupBy(*keys).agg(*sums)
+    monthly = of_category.unionByName(of_all)
+    ever = monthly.groupBy("customer_id", "category_id").agg(*sums).withColumn(
+        "rental_month", F.lit(None).cast("timestamp_ntz"))
+    of_shop = (monthly.unionByName(ever).join(src.renters("customer_id", "store_id"), "customer_id")
+               .groupBy("store_id", "category_id", "rental_month")
+               .agg(*sums, F.count(F.lit(1)).alias("customers")))
+    of_chain = of_shop.groupBy("category_id", "rental_month").agg(
+        *sums, F.sum("customers").alias("customers")).withColumn("store_id", F.lit(None).cast("int"))
+    return of_shop.unionByName(of_chain).select(
+        "store_id", F.col("category_id").cast("int"), "rental_month", "rentals", "customers",
+        F.col("revenue").cast("decimal(15,2)"))

@@ -3,18 +3,23 @@
 Each table is read with its fixed schema. A row that repeats an earlier one
 (same id for rentals and payments, same content elsewhere) is dropped. A
 remaining row with a NULL in a never-NULL column, or a link that does not
-resolve, is written with its reason to a separate quarantine folder; the
+resolve, is written to a separate folder named for the reason; the
 rest is stored unchanged (no trimming, no re-casing).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalens.sources.schemas import COPY_KEYS, NEVER_NULL, SOURCE_TABLES
 from rentalens.sources.tables import Sources
 
+#: Outcome of the rows that pass.
+KEPT = "kept"
+
 # (table, column, referenced table, referenced column); NULL links are not checked here.
 LINKS = (
     ("rental", "inventory_id", "inventory", "inventory_id"),
@@ -47,34 +52,32 @@ def flag_rows(src: Sources, name: str) -> tuple[DataFrame, DataFrame]:
     return once, flagged
 
 
-def source_ingest(src: Sources, clean_dir: str, quarantine_dir: str) -> DataFrame:
-    """Store clean and quarantined rows per table and return one summary row per table.
+def outcome_path(out_dir: str, name: str, outcome: str = KEPT) -> str:
+    """Where the rows of a table with one outcome lie."""
+    return f"{out_dir}/{name}/outcome={outcome}"
+
+
+def source_ingest(src: Sources, out_dir: str) -> DataFrame:
+    """Store every row of the ten tables once, by outcome, and return one summary row per table.
 
+    A table is a folder with a subfolder for each outcome: ``kept``, or the reason for quarantine. The
+    counts come from the written files, so a repeated task cannot count twice.
     Columns: ``table_name, rows_read, rows_repeated, rows_quarantined, rows_kept``.
     """
     spark = src.spark
     summary = []
     for name in SOURCE_TABLES:
-        raw = src.raw(name)
-        # Flagged once and stored: both writes read it instead of repeating the
-        # de-duplication and link joins.
-        flagged = flag_rows(src, name)[1].checkpoint()
-        flagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-            f"{clean_dir}/{name}")
-        flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{quarantine_dir}/{name}")
-        kept = spark.read.parquet(f"{clean_dir}/{name}")
-        bad = spark.read.parquet(f"{quarantine_dir}/{name}")
-        read = raw.agg(F.count(F.lit(1)).alias("n")).scalar()
-        quarantined = bad.agg(F.count(F.lit(1)).alias("n")).scalar()
-        rows_kept = kept.agg(F.count(F.lit(1)).alias("n")).scalar()
+        flagged = flag_rows(src, name)[1]
+        rows = flagged.withColumn("outcome", F.coalesce("reason", F.lit(KEPT))).drop("reason")
+        rows.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/{name}")
+        stored = spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}").agg(F.struct(
+            F.count_if(F.col("outcome") == KEPT).alias("kept"),
+            F.count_if(F.col("outcome") != KEPT).alias("quarantined")).alias("n")).scalar()
+        read = src.raw(name).agg(F.count(F.lit(1)).alias("n")).scalar()
         # Every row left after de-duplication is either kept or quarantined.
         summary.append(spark.range(1).select(
-            F.lit(name).alias("table_name"), read.cast("long").alias("rows_read"),
-            (read - quarantined - rows_kept).cast("long").alias("rows_repeated"),
-            quarantined.cast("long").alias("rows_quarantined"),
-            rows_kept.cast("long").alias("rows_kept")))
-    out = summary[0]
-    for s in summary[1:]:
-        out = out.unionByName(s)
-    return out
+            F.lit(name).alias("table_name"), read.alias("rows_read"), stored.alias("n")).select(
+            "table_name", "rows_read",
+            (F.col("rows_read") - F.col("n.kept") - F.col("n.quarantined")).alias("rows_repeated"),
+            F.col("n.quarantined").alias("rows_quarantined"), F.col("n.kept").alias("rows_kept")))
+    return reduce(DataFrame.unionByName, summary)

@@ -39,6 +39,9 @@ PAIRS = {
     "films_rented_by_same_customers": sql.FILMS_RENTED_BY_SAME_CUSTOMERS_SQL,
     "cohort_retention": sql.COHORT_RETENTION_SQL,
     "revenue_reconciliation": sql.REVENUE_RECONCILIATION_SQL,
+    "revenue_summary": sql.REVENUE_SUMMARY_SQL,
+    "merge_duplicate_accounts": sql.MERGE_DUPLICATE_ACCOUNTS_SQL,
+    "film_stockouts": sql.FILM_STOCKOUTS_SQL,
     "keyword_candidates": sql.KEYWORD_CANDIDATES_SQL,
     "recommendation_candidates": sql.RECOMMENDATION_CANDIDATES_SQL,
     "recommendation_scores": sql.RECOMMENDATION_SCORES_SQL,
@@ -60,7 +63,8 @@ ODD = ("top_films_by_category", "store_monthly_value", "store_monthly_value_trim
        "customer_lifecycle", "customer_lifecycle_tiered", "similar_films", "film_rankings",
        "film_recommendations", "film_recommendations_distinct_films", "source_ingest",
        "check_not_null", "check_unique", "customer_taste_profile", "late_rental_audit",
-       "films_rented_by_same_customers", "cohort_retention", "revenue_reconciliation")
+       "films_rented_by_same_customers", "cohort_retention", "revenue_reconciliation",
+       "revenue_summary", "merge_duplicate_accounts", "film_stockouts")
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
