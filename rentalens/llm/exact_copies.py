@@ -46,14 +46,13 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`exact_copies` keeps, with all their columns."""
-    kept = exact_copies(docs).where("kept").select(
-        F.col("doc_id").alias("__id"), F.unhex("text_sha256").alias("__text"))
-    keyed = docs.withColumn("__digest", F.unhex(F.sha2(normalised(F.col("text")), 256)))
-    one = Window.partitionBy("__id", "__text").orderBy("__text")
-    return (keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("__id"))
-                       & (F.col("__digest") == F.col("__text")))
-            .withColumn("__repeat", F.row_number().over(one)).where("__repeat = 1")
-            .select(*[docs[c] for c in docs.columns]))
+    key = lambda digest: F.unhex(F.sha2(F.concat_ws(":", "doc_id", digest), 256)).alias("__key")
+    kept = exact_copies(docs).where("kept").select(key(F.col("text_sha256")))
+    keyed = docs.select("*", key(F.sha2(normalised(F.col("text")), 256)))
+    # One key serves the join and the numbering of repeated rows, so texts are shuffled once.
+    one = Window.partitionBy("__key").orderBy("__key")
+    return (keyed.join(kept, "__key").withColumn("__repeat", F.row_number().over(one))
+            .where("__repeat = 1").select(*docs.columns))
 
 
 def exact_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
