@@ -48,6 +48,10 @@ def test_payers_are_estimated_closely(spark, sf001):
     assert len(both) == film_ranking.film_totals(src).count()
     assert (both.amount == both.amount_).all() and (both.rentals == both.rentals_).all()
     assert (abs(both.customers - both.customers_estimate) <= 0.08 * both.customers + 0.5).all()
+    few = both.customers <= 100
+    assert (both.customers == both.customers_estimate)[few].all()
+    close = abs(both.customers - both.customers_estimate) <= 0.05 * both.customers
+    assert close.mean() >= 0.99
 
 
 def test_ingest_fails_on_an_absent_column(spark, sf001, scratch):
