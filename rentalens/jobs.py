@@ -8,22 +8,26 @@ store tables write them under the session's shared checkpoint folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentalens.operators.buckets import BucketTable
 from rentalens.operators.quality import check_column_set as _check_column_set
 from rentalens.operators.quality import check_not_null as _check_not_null
 from rentalens.operators.quality import check_unique as _check_unique
-from rentalens.operators.upsert import SnapshotTable
+from rentalens.operators.upsert import SnapshotTable, TableRelease
 from rentalens.plans import (
     accounts,
     accuracy,
     catalogue,
     companions,
     film_ranking,
+    forecast,
     learned,
     lifecycle,
     mart,
+    nightly,
     preferences,
     recommend,
     revenue,
@@ -32,7 +36,7 @@ from rentalens.plans import (
     store_value,
 )
 from rentalens.session import run_dir, shared_dir
-from rentalens.sources import SCHEMAS, SOURCE_TABLES, Sources, table_path
+from rentalens.sources import GROUP_FILM_SCHEMA, SCHEMAS, SOURCE_TABLES, Sources, table_path
 from rentalens.sources.ingest import source_ingest as _source_ingest
 from rentalens.sources.sinks import write_table
 from rentalens.sources.tables import require_columns
@@ -161,6 +165,12 @@ def customer_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, "customer_lifecycle", lifecycle.lifecycle_rows(_src(spark, source_dir)))
 
 
+def customer_return_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's chance of renting in June 2007, from a model that is stored for later runs."""
+    return forecast.customer_return_forecast(_src(spark, source_dir), dt.datetime(2007, 6, 1),
+                                             f"{run_dir(spark, 'return_forecast')}/model")
+
+
 def customer_lifecycle_once_per_rental(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lifecycle table with each rental counted once in the cadence."""
     return lifecycle.lifecycle_rows(_src(spark, source_dir), once_per_rental=True)
@@ -203,6 +213,13 @@ def similar_film_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return similarity.similar_film_clusters(pairs)
 
 
+def similar_films_speed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every similar pair in the large catalogue; films searched and seconds are stored beside it."""
+    films = spark.read.schema(GROUP_FILM_SCHEMA).parquet(table_path(source_dir, "group_film"))
+    return similarity.timed_catalogue_search(
+        films.withColumnRenamed("group_film_id", "film_id"), run_dir(spark, "catalogue_search"))
+
+
 def favourite_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most rented category per customer."""
     return preferences.favourite_category(_src(spark, source_dir))
@@ -308,6 +325,13 @@ def recommendations_quality_checks(spark: SparkSession, source_dir: str) -> Data
     return mart.recommendations_quality_checks(film_recommendations(spark, source_dir))
 
 
+def nightly_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the sources, rebuild six tables and publish them together; their row and key counts."""
+    require_columns(spark, source_dir)
+    return nightly.nightly_build(_src(spark, source_dir), TableRelease(
+        spark, f"{shared_dir(spark)}/rentalens/nightly"))
+
+
 # Source checks and ingest
 
 def _tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -70,13 +70,8 @@ class SnapshotTable:
         path = self.path_of(version) if version is not None else self.latest_path()
         return self.spark.read.parquet(path) if path else None
 
-    def commit(self, df: DataFrame) -> str:
-        """Write ``df`` as the next version and return its path.
-
-        The rows are computed and written before the version becomes visible,
-        so ``df`` may read the current version of this same table. One writer
-        per table is assumed.
-        """
+    def next_path(self) -> str:
+        """Folder of the version after all that were ever begun."""
         fs, jvm = self._fs()
         taken = []
         root = jvm.org.apache.hadoop.fs.Path(self.root)
@@ -85,11 +80,39 @@ class SnapshotTable:
                 m = _VERSION.match(st.getPath().getName())
                 if m:
                     taken.append(int(m.group(1)))
-        path = self.path_of(max(taken, default=0) + 1)
+        return self.path_of(max(taken, default=0) + 1)
+
+    def commit(self, df: DataFrame) -> str:
+        """Write ``df`` as the next version and return its path.
+
+        The rows are computed and written before the version becomes visible,
+        so ``df`` may read the current version of this same table. One writer
+        per table is assumed.
+        """
+        path = self.next_path()
         df.write.mode("errorifexists").parquet(path)
         return path
 
 
+class TableRelease(SnapshotTable):
+    """Several tables that are published together: each version is a folder with one of each.
+
+    Write the tables below ``next_path()``, then ``publish`` that folder. Readers see none of them
+    before, and all of them after.
+    """
+
+    def publish(self, path: str) -> None:
+        """Make the tables under ``path`` the current ones, in a single step."""
+        fs, jvm = self._fs()
+        if not fs.createNewFile(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            raise FileExistsError(f"{path} is published already")
+
+    def table(self, name: str, version: int | None = None) -> DataFrame | None:
+        """One table of the newest version (or the given one); None if nothing is published."""
+        path = self.path_of(version) if version is not None else self.latest_path()
+        return self.spark.read.parquet(f"{path}/{name}") if path else None
+
+
 def upsert(table: BucketTable | SnapshotTable, delta: DataFrame, key: str) -> None:
     """Put ``delta`` in place of the rows of ``table`` with the same keys.
 

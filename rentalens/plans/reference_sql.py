@@ -326,6 +326,18 @@ scored as (
 RENTAL_HISTORY_SQL = f"with {_HISTORY} select * from history"
 FILM_TOKENS_SQL = f"with {_HISTORY} select * from tokens"
 SIMILAR_FILMS_SQL = f"with {_HISTORY} select * from similar_pairs"
+SIMILAR_CATALOGUE_FILMS_SQL = """
+with words as (
+  select distinct group_film_id as film_id, word
+  from (select group_film_id, unnest(string_split(lower(description), ' ')) as word
+        from group_film where description <> '') w
+  where word not in ('a', 'an', 'and', 'in', 'the', 'of', 'who')
+)
+select a.film_id, b.film_id as matched_film_id, count(*) as word_matches
+from words a join words b on a.word = b.word and a.film_id <> b.film_id
+group by 1, 2
+having count(*) >= 6
+"""
 FAVOURITE_CATEGORY_SQL = f"with {_HISTORY} select * from fav_category"
 FAVOURITE_ACTOR_SQL = f"with {_HISTORY} select * from fav_actor"
 CUSTOMER_TASTE_PROFILE_SQL = f"with {_HISTORY} select * from profile"

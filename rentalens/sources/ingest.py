@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from rentalens.sources.schemas import COPY_KEYS, NEVER_NULL, SOURCE_TABLES
+from rentalens.sources.schemas import COPY_KEYS, NEVER_NULL, SCHEMAS, SOURCE_TABLES
 from rentalens.sources.tables import Sources
 
 #: Outcome of the rows that pass.
@@ -57,6 +58,14 @@ def outcome_path(out_dir: str, name: str, outcome: str = KEPT) -> str:
     return f"{out_dir}/{name}/outcome={outcome}"
 
 
+def kept_sources(spark: SparkSession, out_dir: str) -> Sources:
+    """The rows that :func:`source_ingest` kept under ``out_dir``, as source tables."""
+    return Sources(spark, {
+        name: spark.read.schema(StructType([*SCHEMAS[name], StructField("outcome", StringType())]))
+        .parquet(f"{out_dir}/{name}").where(F.col("outcome") == KEPT).drop("outcome")
+        for name in SOURCE_TABLES})
+
+
 def source_ingest(src: Sources, out_dir: str) -> DataFrame:
     """Store every row of the ten tables once, by outcome, and return one summary row per table.
 

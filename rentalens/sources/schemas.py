@@ -10,6 +10,12 @@ from pyspark.sql import types as T
 
 _TS = T.TimestampNTZType()
 
+#: The wider group's film catalogue, a table of its own system.
+GROUP_FILM_SCHEMA = T.StructType([
+    T.StructField("group_film_id", T.LongType()),
+    T.StructField("description", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "store": T.StructType([
         T.StructField("store_id", T.IntegerType()),

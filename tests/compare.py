@@ -13,9 +13,9 @@ from rentalens.sources import SOURCE_TABLES, table_path
 
 
 def duck_views(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per source table."""
+    """A DuckDB connection with one view per source table and the large catalogue."""
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in (*SOURCE_TABLES, "group_film"):
         con.execute(f"create view {t} as select * from read_parquet('{table_path(source_dir, t)}')")
     return con
 

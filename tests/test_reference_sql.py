@@ -29,6 +29,7 @@ PAIRS = {
     "film_tokens": sql.FILM_TOKENS_SQL,
     "similar_films": sql.SIMILAR_FILMS_SQL,
     "similar_film_clusters": sql.SIMILAR_FILM_CLUSTERS_SQL,
+    "similar_films_speed": sql.SIMILAR_CATALOGUE_FILMS_SQL,
     "favourite_category": sql.FAVOURITE_CATEGORY_SQL,
     "favourite_actor": sql.FAVOURITE_ACTOR_SQL,
     "customer_taste_profile": sql.CUSTOMER_TASTE_PROFILE_SQL,
@@ -60,7 +61,8 @@ PAIRS = {
 }
 
 ODD = ("top_films_by_category", "store_monthly_value", "store_monthly_value_trimmed",
-       "customer_lifecycle", "customer_lifecycle_tiered", "similar_films", "film_rankings",
+       "customer_lifecycle", "customer_lifecycle_tiered", "similar_films",
+       "similar_films_speed", "film_rankings",
        "film_recommendations", "film_recommendations_distinct_films", "source_ingest",
        "check_not_null", "check_unique", "customer_taste_profile", "late_rental_audit",
        "films_rented_by_same_customers", "cohort_retention", "revenue_reconciliation",
