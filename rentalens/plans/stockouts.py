@@ -27,7 +27,10 @@ def out_periods(src: Sources) -> DataFrame:
     rentals = src.rentals("rental_id", "inventory_id", "rental_date", "return_date").select(
         "inventory_id", _micros("rental_date").alias("out_from"), _micros("return_date").alias("back"))
     of_copy = Window.partitionBy("inventory_id").orderBy("out_from")
-    following = F.min("out_from").over(of_copy.rangeBetween(1, Window.unboundedFollowing))
+    # From the latest back, the frame only grows. A frame that shrinks towards the end is summed up
+    # anew for every row, which takes the square of a popular copy's rentals.
+    latest_first = Window.partitionBy("inventory_id").orderBy(F.desc("out_from"))
+    following = F.min("out_from").over(latest_first.rangeBetween(Window.unboundedPreceding, -1))
     until = F.least(F.coalesce("back", following, end), end)
     out = rentals.withColumn("out_to", until).where("out_to > out_from")
     before = F.max("out_to").over(of_copy.rowsBetween(Window.unboundedPreceding, -1))
