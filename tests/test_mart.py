@@ -55,3 +55,10 @@ def test_quarantined_rows_lie_under_their_reason(spark, scratch):
     assert [of(f"unknown {c}") for c in ("inventory_id", "customer_id")] == [[2], [3]]
     assert of("null rental_date") == [4]
     assert flag_rows(src, "rental")[0].count() == 6
+
+
+def test_copies_casts_and_categories_are_not_broadcast(spark):
+    src = fixture_sources(spark)
+    for table in (src.inventory("film_id"), src.film_actors(), src.film_categories()):
+        plan = src.films("film_id").join(table, "film_id")._jdf.queryExecution().executedPlan()
+        assert "SortMergeJoin" in plan.toString()
