@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import random
 
@@ -97,3 +98,16 @@ def test_job_output_on_odd_tables(spark, odd_dir):
         films = [i["film_id"] for i in items]
         assert len(films) == len(set(films)) and set(films) <= known
         assert not any((r.customer_id, f) in watched for f in films)
+
+
+def test_best_of_rows_keeps_ties_in_order_and_leaves_out_watched_films():
+    scores = np.array([[1.0, 3, 3, 2, 3], [-np.inf, 5, -np.inf, -np.inf, -np.inf], [-np.inf] * 5])
+    rows, cols, best = learned._best_of_rows(scores, 2)
+    assert list(zip(rows, cols, best)) == [(0, 1, 3), (0, 2, 3), (1, 1, 5)]
+    assert len(learned._best_of_rows(scores, 9)[0]) == 6
+
+
+def test_a_large_catalogue_fits_one_block(spark):
+    factors = spark.range(3000).selectExpr("id", "array(float(id % 7), float(1)) features")
+    assert learned._blocks(factors, inspect.signature(
+        learned.rank_unwatched).parameters["films_per_block"].default)[1] == 1
