@@ -35,7 +35,7 @@ END_OF_DOCUMENT = 2
 #: Open windows a task holds before it empties them into each other (16 KB each).
 OPEN_WINDOWS = 1024
 #: Words whose ids a Python worker keeps, about.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 100_000
 MARK = "<|endoftext|>"
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()),

@@ -56,6 +56,15 @@ def test_long_words_merge_like_short_ones(bpe):
         assert merge_long(word, bpe.ranks) == merge_short(word, bpe.ranks)
 
 
+def test_a_worker_keeps_few_words():
+    words = WordIds(vocabulary_path("word_bpe_49k.json"))
+    letters = "abcdefghijklmnop"
+    for start in range(0, 200_000, 5000):  # made-up words, every one different
+        words.encode(" ".join("".join(letters[n >> s & 15] for s in (0, 4, 8, 12, 16))
+                              for n in range(start, start + 5000)))
+    assert len(words.known) + len(words.older) < 120_000
+
+
 def test_word_ids_equal_the_library():
     words = WordIds(vocabulary_path("word_bpe_49k.json"))
     library = Tokenizer.from_file(vocabulary_path("word_bpe_49k.json"))
