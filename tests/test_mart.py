@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rentalens.plans import mart
 from rentalens.plans.film_ranking import film_rankings
-from rentalens.plans.preferences import customer_taste_profile, rental_history
+from rentalens.plans.preferences import customer_taste_profile, history_keys, rental_history
 from rentalens.sources import SOURCE_TABLES
 from rentalens.sources.ingest import flag_rows, outcome_path, source_ingest
 from rentalens.sources.schemas import SCHEMAS
@@ -62,3 +62,8 @@ def test_copies_casts_and_categories_are_not_broadcast(spark):
     for table in (src.inventory("film_id"), src.film_actors(), src.film_categories()):
         plan = src.films("film_id").join(table, "film_id")._jdf.queryExecution().executedPlan()
         assert "SortMergeJoin" in plan.toString()
+
+
+def test_customers_and_films_are_not_broadcast(spark):
+    plan = history_keys(fixture_sources(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
