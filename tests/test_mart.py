@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rentalens.plans import mart
 from rentalens.plans.film_ranking import film_rankings
 from rentalens.plans.preferences import customer_taste_profile, history_keys, rental_history
+from rentalens.plans.recommend import RecommenderInputs, film_recommendations
 from rentalens.sources import SOURCE_TABLES
 from rentalens.sources.ingest import flag_rows, outcome_path, source_ingest
 from rentalens.sources.schemas import SCHEMAS
@@ -67,3 +68,10 @@ def test_copies_casts_and_categories_are_not_broadcast(spark):
 def test_customers_and_films_are_not_broadcast(spark):
     plan = history_keys(fixture_sources(spark))._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_candidates_are_dealt_to_their_customers_once(spark):
+    """A candidate row has its flags when it is made; it is not joined to films or customers again."""
+    recs = film_recommendations(RecommenderInputs.from_sources(fixture_sources(spark)))
+    above, rows = recs._jdf.queryExecution().optimizedPlan().toString().split("Union", 1)
+    assert "Join" not in above and "Join" in rows
