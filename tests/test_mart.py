@@ -66,8 +66,9 @@ def test_copies_casts_and_categories_are_not_broadcast(spark):
 
 
 def test_customers_and_films_are_not_broadcast(spark):
-    plan = history_keys(fixture_sources(spark))._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    plan = history_keys(fixture_sources(spark))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert len(joins) == 3 and all("strategy=merge" in line for line in joins)
 
 
 def test_candidates_are_dealt_to_their_customers_once(spark):
