@@ -76,3 +76,9 @@ def test_candidates_are_dealt_to_their_customers_once(spark):
     recs = film_recommendations(RecommenderInputs.from_sources(fixture_sources(spark)))
     above, rows = recs._jdf.queryExecution().optimizedPlan().toString().split("Union", 1)
     assert "Join" not in above and "Join" in rows
+
+
+def test_titles_and_descriptions_are_not_broadcast(spark):
+    plan = rental_history(fixture_sources(spark))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert len(joins) == 4 and all("strategy=merge" in line for line in joins)
