@@ -321,8 +321,10 @@ def recommendation_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recommendations_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The four declared tests run on freshly built recommendations."""
-    return mart.recommendations_quality_checks(film_recommendations(spark, source_dir))
+    """The four declared tests run on freshly built recommendations, which are stored first."""
+    # Each test reads the recommendations, and would build them anew.
+    return mart.recommendations_quality_checks(
+        _stored(spark, "film_recommendations", film_recommendations(spark, source_dir)))
 
 
 def nightly_build(spark: SparkSession, source_dir: str) -> DataFrame:

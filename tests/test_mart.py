@@ -6,6 +6,7 @@ import pytest
 from fixture import fixture_sources
 from pyspark.sql import functions as F
 
+from rentalens import jobs
 from rentalens.plans import mart
 from rentalens.plans.film_ranking import film_rankings
 from rentalens.plans.preferences import customer_taste_profile, history_keys, rental_history
@@ -82,3 +83,14 @@ def test_titles_and_descriptions_are_not_broadcast(spark):
     plan = rental_history(fixture_sources(spark))._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join " in line]
     assert len(joins) == 4 and all("strategy=merge" in line for line in joins)
+
+
+def test_quality_checks_read_stored_recommendations(spark, monkeypatch):
+    """Each check would otherwise build the recommendations anew."""
+    built = spark.createDataFrame([(1, "[]"), (2, None)], "customer_id long, recommendations string")
+    monkeypatch.setattr(jobs, "film_recommendations", lambda *_: built)
+    out = jobs.recommendations_quality_checks(spark, "unused")
+    assert out.inputFiles()
+    assert {(r.check_name, r.column_name): r.failing_rows for r in out.collect()} == {
+        ("column_set", "*"): 0, ("not_null", "customer_id"): 0, ("not_null", "recommendations"): 1,
+        ("unique", "customer_id"): 0}
